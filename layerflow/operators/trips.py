@@ -99,11 +99,13 @@ def refine_trips(
     zones: DataFrame,
     after: str = PICKUP_AFTER,
     before: str = PICKUP_BEFORE,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Bronze to silver: parse times, keep in-range pickups, attach zones, add minutes.
 
     Only the pickup is filtered: negative durations, zero passengers and NULL
-    dropoffs pass. The range filter runs before the zone joins.
+    dropoffs pass. The range filter runs before the zone joins. ``keep`` names
+    extra bronze columns (such as lineage) carried after the silver columns.
     """
     timed = bronze.select(
         "color",
@@ -115,6 +117,7 @@ def refine_trips(
         "trip_distance",
         "tip_amount",
         "total_amount",
+        *keep,
     ).filter(in_pickup_range(F.col("pickup_time"), after, before))
     joined = attach_zones(timed, zones)
     return joined.select(
@@ -133,6 +136,7 @@ def refine_trips(
         trip_minutes(F.col("pickup_time"), F.col("dropoff_time")).alias("trip_minutes"),
         "tip_amount",
         "total_amount",
+        *keep,
     )
 
 
