@@ -36,14 +36,18 @@ def normalize_feed(df: DataFrame, color: str, prefix: str | None = None) -> Data
     return renamed.select(F.lit(color).alias("color"), *[F.col(f"`{c}`") for c in renamed.columns])
 
 
-def to_bronze(df: DataFrame) -> DataFrame:
-    """Project a normalized feed onto the 21 bronze columns by name; absent ones are NULL."""
+def to_bronze(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Project a normalized feed onto the 21 bronze columns by name; absent ones are NULL.
+
+    ``keep`` names extra columns (such as lineage) carried after them.
+    """
     present = set(df.columns)
     return df.select(
         *[
             (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
             for f in schemas.BRONZE.fields
-        ]
+        ],
+        *keep,
     )
 
 
