@@ -27,6 +27,9 @@ NOT_NULL_PROPERTY = "layerflow.not_null"
 
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# Table properties the catalog sets itself and a clone must not copy.
+_RESERVED_PROPERTIES = {"owner", "provider", "location", "comment", "external", "is_managed_location"}
+
 
 def ensure_database(spark: SparkSession, name: str = DATABASE) -> str:
     """Create the jobs' database below the shared root on first use.
@@ -173,7 +176,11 @@ def deep_clone(spark: SparkSession, source: str, target: str) -> int:
     folder = version_folder(spark, target)
     rows.write.parquet(folder)
     register_table(spark, target, folder)
-    props = {k: v for k, v in table_properties(spark, source).items() if not k.startswith("transient_")}
+    props = {
+        k: v
+        for k, v in table_properties(spark, source).items()
+        if not k.startswith("transient_") and k not in _RESERVED_PROPERTIES
+    }
     set_properties(spark, target, props)
     return spark.read.parquet(folder).count()
 
