@@ -245,6 +245,31 @@ def compact_table(spark: SparkSession, table: str, target_bytes: int = DEFAULT_T
 _TYPE_BYTES = {"int": 4, "bigint": 8, "double": 8, "date": 4, "timestamp": 8, "boolean": 1, "string": 20, "binary": 100}
 
 
+def compact_log(
+    spark: SparkSession,
+    rows: DataFrame,
+    log_location: str,
+    table: str,
+    target_bytes: int = DEFAULT_TARGET_FILE_BYTES,
+) -> int:
+    """Store ``rows`` (a log's current contents) as a compacted version of ``table``.
+
+    The log folder itself is never rewritten, so streams that read it see no
+    file twice; batch readers read the compacted version plus the log parts
+    it does not cover. The new version has ``ceil(log bytes / target_bytes)``
+    files and replaces the previous one in one step. Returns that file count.
+    """
+    total = data_files(spark, log_location).agg(F.sum("length")).first()[0] or 0
+    num_files = max(1, math.ceil(total / target_bytes))
+    if table_exists(spark, table):
+        rewrite_table(spark, table, rows, num_files=num_files)
+    else:
+        folder = version_folder(spark, table)
+        rows.repartition(num_files).write.parquet(folder)
+        register_table(spark, table, folder)
+    return num_files
+
+
 def estimated_row_bytes(schema: StructType) -> int:
     """Uncompressed bytes of one row, from per-type sizes."""
     return max(1, sum(_TYPE_BYTES.get(f.dataType.simpleString(), 16) for f in schema.fields))

@@ -67,3 +67,8 @@ def green_body_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = run_folder(spark, "green-body-hub")
     publish_messages(spark, encode_green(read_table(spark, data_dir, "green_trips"), key_col=None), sink, "green-trips")
     return read_message_log(spark, sink).orderBy("offset").select(F.col("value").alias("body"))
+
+
+def green_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions (topic, partition, offset) of green messages whose payload does not decode."""
+    return undecodable(decode_green(read_table(spark, data_dir, "green_messages")))

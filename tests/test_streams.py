@@ -93,3 +93,28 @@ def test_replayed_silver_batch_is_not_applied_twice(spark, small_dir):
     nulls = silver.read_silver(spark, path).filter("load_id = 'yellow-000000000' AND dropoff_time IS NULL").count()
     assert again == nulls
     assert os.path.exists(silver.load_folder(path, "yellow-000000000").replace("file:", "") + "/_SUCCESS")
+
+
+def test_compaction_keeps_the_log_for_streams(spark, small_dir):
+    path = run_folder(spark, "silver-compact")
+    rows = spark.read.parquet(f"{small_dir}/refined_trips.parquet")
+    for i, part in enumerate(rows.randomSplit([0.5, 0.5], seed=1)):
+        part.write.parquet(silver.load_folder(path, f"yellow-{i:09d}"))
+    table = "silver_compacted_test"
+    out, checkpoint = run_folder(spark, "compact-out"), run_folder(spark, "compact-ckpt")
+
+    def drain():
+        finish(
+            silver.stream_silver(spark, path, max_files=1).writeStream.format("parquet")
+            .option("path", out).option("checkpointLocation", checkpoint).trigger(**DRAIN).start()
+        )
+
+    drain()
+    assert silver.compact_silver(spark, path, table) == 1
+    rows.limit(7).write.parquet(silver.load_folder(path, "yellow-000000002"))
+    drain()
+    silver.compact_silver(spark, path, table)
+    total = rows.count() + 7
+    assert silver.read_silver(spark, path, table).count() == total
+    assert spark.read.parquet(out).count() == total
+    assert tables.profile_table(spark, table).first().num_files == 1
