@@ -1,4 +1,6 @@
+import contextlib
 from collections import defaultdict
+from io import StringIO
 
 from pyspark.sql import functions as F
 
@@ -47,3 +49,31 @@ def test_generated_sales_shape(spark):
     assert stats[0] >= 0 and stats[1] <= 99 and stats[2] <= 360
     assert str(stats[3]) <= "2020-12-31"
     assert generate_items(spark, 100, seed=2).agg(F.max("i_price")).first()[0] <= 999
+
+
+def test_adaptive_execution_turns_the_shuffle_join_into_a_broadcast(spark, odd_dir):
+    sales = spark.read.parquet(f"{odd_dir}/product_sales.parquet")
+    items = spark.read.parquet(f"{odd_dir}/products.parquet")
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = item_revenue(sales, items, max_price=10, broadcast_max_rows=0)
+        df.collect()
+        out = StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+        final, initial = out.getvalue().split("== Initial Plan ==")
+        assert "isFinalPlan=true" in final and "BroadcastHashJoin" in final
+        assert "SortMergeJoin" in initial
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
