@@ -251,21 +251,28 @@ def compact_log(
     log_location: str,
     table: str,
     target_bytes: int = DEFAULT_TARGET_FILE_BYTES,
+    cluster_by: str | None = None,
 ) -> int:
     """Store ``rows`` (a log's current contents) as a compacted version of ``table``.
 
     The log folder itself is never rewritten, so streams that read it see no
     file twice; batch readers read the compacted version plus the log parts
     it does not cover. The new version has ``ceil(log bytes / target_bytes)``
-    files and replaces the previous one in one step. Returns that file count.
+    files and replaces the previous one in one step; ``cluster_by`` range-
+    partitions the files on a column so its statistics prune reads. Returns
+    that file count.
     """
     total = data_files(spark, log_location).agg(F.sum("length")).first()[0] or 0
     num_files = max(1, math.ceil(total / target_bytes))
+    if cluster_by is not None:
+        laid_out = rows.repartitionByRange(num_files, cluster_by).sortWithinPartitions(cluster_by)
+    else:
+        laid_out = rows.repartition(num_files)
     if table_exists(spark, table):
-        rewrite_table(spark, table, rows, num_files=num_files)
+        rewrite_table(spark, table, laid_out)
     else:
         folder = version_folder(spark, table)
-        rows.repartition(num_files).write.parquet(folder)
+        laid_out.write.parquet(folder)
         register_table(spark, table, folder)
     return num_files
 
