@@ -52,3 +52,13 @@ def sort_by_text(df: DataFrame, col: str) -> DataFrame:
 def sort_by_total(df: DataFrame, col: str) -> DataFrame:
     """Sort groups by an aggregate, largest first; ties are left open."""
     return df.orderBy(F.col(col).desc())
+
+
+def filter_rows(df: DataFrame, predicate: str) -> DataFrame:
+    """Rows for which a SQL predicate is true; rows where it is NULL are dropped, as in ``WHERE``."""
+    return df.filter(F.expr(predicate))
+
+
+def flatten_record(df: DataFrame, col: str, keep: list[str] | None = None) -> DataFrame:
+    """Promote the fields of struct column ``col`` to columns, keeping only ``keep`` besides."""
+    return df.select(*(keep or []), f"{col}.*")

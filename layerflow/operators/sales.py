@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layerflow.operators.rows import sort_by_total
 from layerflow.session import BROADCAST_MAX_ROWS, row_count_at_most
 
 
 def daily_quantity(sales: DataFrame) -> DataFrame:
     """``sum(s_quantity)`` as ``q`` per sale date, largest first."""
     daily = sales.groupBy("s_date").agg(F.sum("s_quantity").cast("bigint").alias("q"))
-    return daily.orderBy(F.col("q").desc())
+    return sort_by_total(daily, "q")
 
 
 def item_revenue(
@@ -49,7 +50,7 @@ def item_revenue(
         joined = per_item_day.join(dim, "_item", "inner")
         revenue = F.col("s_quantity") * F.col("i_price")
     daily = joined.groupBy("s_date").agg(F.sum(revenue).cast("bigint").alias("total_sales"))
-    return daily.orderBy(F.col("total_sales").desc())
+    return sort_by_total(daily, "total_sales")
 
 
 def cheap_items(items: DataFrame, max_price: int = 10) -> DataFrame:

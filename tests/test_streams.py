@@ -118,3 +118,34 @@ def test_compaction_keeps_the_log_for_streams(spark, small_dir):
     assert silver.read_silver(spark, path, table).count() == total
     assert spark.read.parquet(out).count() == total
     assert tables.profile_table(spark, table).first().num_files == 1
+
+
+def test_refine_runs_on_a_stream(spark, small_dir):
+    from layerflow.operators import trips
+    from layerflow.streaming.ingest import BRONZE_STORED
+
+    bronze_dir = run_folder(spark, "bronze-for-refine")
+    yellow = spark.read.parquet(f"{small_dir}/yellow_trips.parquet")
+    bronze = trips.to_bronze(trips.normalize_feed(yellow, "yellow"), keep=("file_name",)).withColumnRenamed(
+        "file_name", "source_file"
+    )
+    bronze.write.parquet(bronze_dir)
+    zones = spark.read.parquet(f"{small_dir}/taxi_zones.parquet")
+    stream = spark.readStream.schema(BRONZE_STORED).parquet(bronze_dir)
+    out, checkpoint = run_folder(spark, "refined-stream"), run_folder(spark, "refined-stream-ckpt")
+    finish(
+        silver.refine_stream(stream, zones).writeStream.format("parquet").option("path", out)
+        .option("checkpointLocation", checkpoint).trigger(**DRAIN).start()
+    )
+    batch = trips.refine_trips(bronze.drop("source_file"), zones)
+    assert spark.read.parquet(out).count() == batch.count()
+
+
+def test_filter_and_flatten(spark):
+    from layerflow.operators.rows import filter_rows, flatten_record
+
+    df = spark.createDataFrame([(1, 5), (2, None), (3, 60)], "id int, age int")
+    assert sorted(r.id for r in filter_rows(df, "age >= 50").collect()) == [3]
+    nested = df.select("id", F.struct("age").alias("rec"))
+    assert flatten_record(nested, "rec").columns == ["age"]
+    assert flatten_record(nested, "rec", keep=["id"]).columns == ["id", "age"]
