@@ -196,3 +196,21 @@ def feed_quality(bronze: DataFrame, zones: DataFrame) -> DataFrame:
             F.sum(F.when(in_range & known, F.col("_pu_n") * F.col("_do_n"))), F.lit(0)
         ).cast("bigint").alias("refined_rows"),
     )
+
+
+def payment_rate_summary(bronze: DataFrame, payment_types: DataFrame, rate_codes: DataFrame) -> DataFrame:
+    """Trips and amounts per color, payment description and rate description.
+
+    Codes missing from a lookup (or NULL) keep the trip with a NULL
+    description. The lookups are left-joined after a size check proves them
+    small enough to broadcast, so the trips are shuffled only as partial
+    aggregates.
+    """
+    payments = broadcast_if_small(payment_types.select("payment_type", "payment_desc"))
+    rates = broadcast_if_small(rate_codes.select(F.col("RatecodeID").alias("_rate"), "rate_desc"))
+    joined = bronze.join(payments, "payment_type", "left").join(rates, F.col("RatecodeID") == F.col("_rate"), "left")
+    return joined.groupBy("color", "payment_desc", "rate_desc").agg(
+        F.count("*").alias("trips"),
+        F.sum("total_amount").alias("total_amount"),
+        F.sum("tip_amount").alias("total_tips"),
+    )

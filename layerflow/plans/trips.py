@@ -149,3 +149,10 @@ LOADED_TABLES = [
 def row_count_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows held by each loaded table."""
     return count_tables({name: read_table(spark, data_dir, name) for name in LOADED_TABLES})
+
+
+def payment_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze trips and amounts per color, payment description and rate description."""
+    return trips.payment_rate_summary(
+        _bronze(spark, data_dir), read_table(spark, data_dir, "payment_types"), read_table(spark, data_dir, "rate_codes")
+    )

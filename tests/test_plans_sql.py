@@ -22,6 +22,7 @@ JOBS = [
     (trips.pickup_sort, "green_by_pickup_text"),
     (trips.preview_rows_of_silver, "silver_preview"),
     (trips.row_count_after_load, "loaded_table_counts"),
+    (trips.payment_rate_summary, "payment_rate_summary"),
     (sales.daily_quantity, "daily_quantity"),
     (sales.cheap_item_revenue, "cheap_item_revenue"),
     (sales.skewed_item_revenue, "item_revenue"),
