@@ -306,15 +306,17 @@ def write_balanced(
 def write_hash_distributed(spark: SparkSession, df: DataFrame, table: str, key: str, num_buckets: int = 32) -> str:
     """Write ``df`` as a table bucketed on ``key``: all rows of a key share a bucket.
 
-    The rows are hash-partitioned on the key first, so each task writes one
-    file per bucket and the bucket count is recorded with the table, which
-    lets later joins and aggregates on the key skip their shuffle.
+    The rows are rebalanced on the key first, so most tasks write one file
+    per bucket; adaptive execution splits a key too large for one task over
+    several tasks, each writing its own file of that bucket, so a hot key
+    never makes one task write it all. The bucket count is recorded with the
+    table, which lets later joins and aggregates on the key skip their shuffle.
     """
     name = qualified(spark, table)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     folder = version_folder(spark, table)
     (
-        df.repartition(num_buckets, key)
+        df.hint("rebalance", key)
         .write.format("parquet")
         .bucketBy(num_buckets, key)
         .option("path", folder)

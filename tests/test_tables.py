@@ -116,3 +116,28 @@ def test_not_null_enforcement_reports_each_rule(spark):
     with pytest.raises(constraints.ConstraintViolation) as err:
         constraints.enforce_not_null(df, ["First", "Last"])
     assert err.value.counts == {"First IS NOT NULL": 2, "Last IS NOT NULL": 2}
+
+
+def test_hot_key_bucket_is_split_over_several_files(spark):
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB", "spark.sql.adaptive.enabled": "true"}
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = spark.range(0, 40_000).select(
+            F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise((F.col("id") % 50).cast("int")).alias("zone"),
+            F.col("id"),
+        )
+        folder = tables.write_hash_distributed(spark, rows.repartition(8), "hot_buckets", "zone", 4)
+        out = tables.with_bucket(tables.read(spark, "hot_buckets"))
+        assert out.groupBy("zone").agg(F.countDistinct("bucket").alias("k")).filter("k > 1").count() == 0
+        hot_bucket = out.filter("zone = 7").select("bucket").first()[0]
+        hot_files = out.filter(F.col("bucket") == hot_bucket).select(F.col("_metadata.file_name")).distinct().count()
+        assert hot_files > 1
+        assert out.count() == 40_000 and folder
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
