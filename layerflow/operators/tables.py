@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from layerflow.session import shared_root
+from layerflow.session import BROADCAST_MAX_ROWS, row_count_at_most, shared_root
 
 DATABASE = "layerflow"
 
@@ -245,35 +245,65 @@ def compact_table(spark: SparkSession, table: str, target_bytes: int = DEFAULT_T
 _TYPE_BYTES = {"int": 4, "bigint": 8, "double": 8, "date": 4, "timestamp": 8, "boolean": 1, "string": 20, "binary": 100}
 
 
+GENERATION = "generation"
+
+
+def _generations(spark: SparkSession, table: str) -> list[int]:
+    rows = spark.sql(f"SHOW PARTITIONS {qualified(spark, table)}").collect()
+    return sorted(int(r[0].split("=", 1)[1]) for r in rows)
+
+
 def compact_log(
     spark: SparkSession,
-    rows: DataFrame,
-    log_location: str,
+    log_rows: DataFrame,
+    lineage: str,
     table: str,
     target_bytes: int = DEFAULT_TARGET_FILE_BYTES,
     cluster_by: str | None = None,
+    bytes_per_row: float | None = None,
 ) -> int:
-    """Store ``rows`` (a log's current contents) as a compacted version of ``table``.
-
-    The log folder itself is never rewritten, so streams that read it see no
-    file twice; batch readers read the compacted version plus the log parts
-    it does not cover. The new version has ``ceil(log bytes / target_bytes)``
-    files and replaces the previous one in one step; ``cluster_by`` range-
-    partitions the files on a column so its statistics prune reads. Returns
-    that file count.
+    """Add the rows of an append-only log that ``table`` does not cover yet as its next generation.
+
+    ``table`` is partitioned by ``generation``; a log part (one value of the
+    ``lineage`` column) is covered once a generation holds it. Each run writes
+    only the uncovered rows, as ``ceil(bytes / target_bytes)`` files, into a
+    folder that stays unread until ``ALTER TABLE ... ADD PARTITION`` registers
+    it in one catalog step; readers see a generation whole or not at all.
+    The log itself is never rewritten, so streams reading it see each file
+    once. ``cluster_by`` range-partitions the files on a column so its
+    statistics prune reads; ``bytes_per_row`` sizes the files (by default
+    from per-type sizes). Returns the files written, 0 when all is covered.
     """
-    total = data_files(spark, log_location).agg(F.sum("length")).first()[0] or 0
-    num_files = max(1, math.ceil(total / target_bytes))
-    if cluster_by is not None:
-        laid_out = rows.repartitionByRange(num_files, cluster_by).sortWithinPartitions(cluster_by)
+    name = qualified(spark, table)
+    if not table_exists(spark, table):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in log_rows.schema.fields)
+        root = version_folder(spark, table)
+        spark.sql(
+            f"CREATE TABLE {name} ({columns}, `{GENERATION}` int) USING parquet "
+            f"PARTITIONED BY ({GENERATION}) LOCATION '{root}'"
+        )
+        uncovered, generation = log_rows, 0
     else:
-        laid_out = rows.repartition(num_files)
-    if table_exists(spark, table):
-        rewrite_table(spark, table, laid_out)
+        root = table_location(spark, table)
+        covered = read(spark, table).select(lineage).distinct()
+        if row_count_at_most(covered, BROADCAST_MAX_ROWS):
+            covered = F.broadcast(covered)
+        uncovered = log_rows.join(covered, lineage, "left_anti")
+        known = _generations(spark, table)
+        generation = (known[-1] + 1) if known else 0
+    rows = uncovered.count()
+    if rows == 0:
+        return 0
+    per_row = bytes_per_row or estimated_row_bytes(log_rows.schema)
+    num_files = max(1, math.ceil(rows * per_row / target_bytes))
+    if cluster_by is not None:
+        laid_out = uncovered.repartitionByRange(num_files, cluster_by).sortWithinPartitions(cluster_by)
     else:
-        folder = version_folder(spark, table)
-        laid_out.write.parquet(folder)
-        register_table(spark, table, folder)
+        laid_out = uncovered.repartition(num_files)
+    folder = f"{root.rstrip('/')}/{GENERATION}={generation}"
+    laid_out.write.parquet(folder)
+    spark.sql(f"ALTER TABLE {name} ADD PARTITION ({GENERATION}={generation}) LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
     return num_files
 
 

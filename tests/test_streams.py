@@ -111,13 +111,16 @@ def test_compaction_keeps_the_log_for_streams(spark, small_dir):
 
     drain()
     assert silver.compact_silver(spark, path, table) == 1
+    assert silver.compact_silver(spark, path, table) == 0
     rows.limit(7).write.parquet(silver.load_folder(path, "yellow-000000002"))
+    assert silver.read_silver(spark, path, table).count() == rows.count() + 7
     drain()
-    silver.compact_silver(spark, path, table)
+    assert silver.compact_silver(spark, path, table) == 1
     total = rows.count() + 7
     assert silver.read_silver(spark, path, table).count() == total
     assert spark.read.parquet(out).count() == total
-    assert tables.profile_table(spark, table).first().num_files == 1
+    generations = tables.read(spark, table).groupBy("generation").count().orderBy("generation").collect()
+    assert [(g.generation, g["count"]) for g in generations] == [(0, rows.count()), (1, 7)]
 
 
 def test_refine_runs_on_a_stream(spark, small_dir):
