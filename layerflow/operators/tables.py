@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from layerflow.session import BROADCAST_MAX_ROWS, row_count_at_most, shared_root
+from layerflow.session import BROADCAST_MAX_ROWS, log, row_count_at_most, shared_root
 
 DATABASE = "layerflow"
 
@@ -163,6 +163,7 @@ def delete_where(spark: SparkSession, table: str, predicate: str) -> int:
     removed = current.filter(hit).count()
     if removed:
         rewrite_table(spark, table, current.filter(~hit))
+    log.info("deleted %d rows from %s where %s", removed, table, predicate)
     return removed
 
 
@@ -182,7 +183,9 @@ def deep_clone(spark: SparkSession, source: str, target: str) -> int:
         if not k.startswith("transient_") and k not in _RESERVED_PROPERTIES
     }
     set_properties(spark, target, props)
-    return spark.read.parquet(folder).count()
+    cloned = spark.read.parquet(folder).count()
+    log.info("cloned %s into %s: %d rows", source, target, cloned)
+    return cloned
 
 
 def data_files(spark: SparkSession, location: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import tempfile
 import uuid
@@ -9,6 +10,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Counts that jobs report (rows sent, loaded, deleted, cloned) go to this logger.
+log = logging.getLogger("layerflow")
+
 # Largest lookup, in rows, that a job broadcasts to every executor.
 BROADCAST_MAX_ROWS = 1_000_000
 

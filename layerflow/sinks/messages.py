@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from layerflow import schemas
 from layerflow.functions.records import encode_columns
 from layerflow.operators.rows import sort_by_text
+from layerflow.session import log
 
 
 def encode_green(df: DataFrame, key_col: str | None = "lpep_pickup_datetime") -> DataFrame:
@@ -46,13 +47,15 @@ def publish_messages(
     payload = [c for c in ("key", "value") if c in messages.columns]
     if kafka_options:
         ordered.select(*payload).write.format("kafka").options(**kafka_options).option("topic", topic).save()
-        return ordered.count()
+        sent = ordered.count()
+        log.info("sent %d messages to %s", sent, topic)
+        return sent
     try:
         last = spark.read.schema(schemas.MESSAGES).parquet(sink).agg(F.max("offset")).first()[0]
     except Exception:
         last = None
     base = -1 if last is None else last
-    log = ordered.select(
+    log_rows = ordered.select(
         F.lit(topic).alias("topic"),
         F.lit(0).alias("partition"),
         (F.lit(base + 1) + F.monotonically_increasing_id()).alias("offset"),
@@ -60,5 +63,7 @@ def publish_messages(
         (F.col("key") if "key" in payload else F.lit(None).cast("binary")).alias("key"),
         F.col("value"),
     )
-    log.write.mode("append").parquet(sink)
-    return spark.read.schema(schemas.MESSAGES).parquet(sink).filter(F.col("offset") > base).count()
+    log_rows.write.mode("append").parquet(sink)
+    sent = spark.read.schema(schemas.MESSAGES).parquet(sink).filter(F.col("offset") > base).count()
+    log.info("sent %d messages to %s", sent, topic)
+    return sent
