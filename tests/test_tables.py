@@ -141,3 +141,22 @@ def test_hot_key_bucket_is_split_over_several_files(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_people_jobs_leave_the_expected_tables(spark, odd_dir):
+    from collections import Counter
+
+    from layerflow.plans import tables as table_jobs
+
+    people = spark.read.parquet(f"{odd_dir}/people.parquet")
+    has_names = people.filter("First IS NOT NULL AND Last IS NOT NULL")
+    outcomes = table_jobs.people_checked_insert(spark, odd_dir)
+    stored = tables.read(spark, "people_inserted")
+    assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, has_names.collect()))
+    assert outcomes.filter("outcome = 'rejected_null'").count() == people.count() - has_names.count()
+    assert "layerflow.check.agefilter" not in tables.table_properties(spark, "people_inserted")
+
+    report = {r.rule: r for r in table_jobs.people_not_null_write(spark, odd_dir).collect()}
+    accepted = all(r.violating_rows == 0 for r in report.values())
+    assert all(r.write_accepted == accepted for r in report.values())
+    assert tables.read(spark, "people_required").count() == (people.count() if accepted else 0)
