@@ -152,3 +152,23 @@ def test_filter_and_flatten(spark):
     nested = df.select("id", F.struct("age").alias("rec"))
     assert flatten_record(nested, "rec").columns == ["age"]
     assert flatten_record(nested, "rec", keep=["id"]).columns == ["id", "age"]
+
+
+def test_message_stream_starts_at_inclusive_offsets(spark):
+    import datetime as dt
+
+    from layerflow.sources.messages import stream_body_messages
+
+    log_dir = run_folder(spark, "message-log")
+    now = dt.datetime(2021, 2, 1)
+    rows = [("trips", p, o, now, None, bytes([o])) for p in (0, 1) for o in range(6)]
+    spark.createDataFrame(rows, schemas.MESSAGES).write.parquet(log_dir)
+    out, checkpoint = run_folder(spark, "body-out"), run_folder(spark, "body-ckpt")
+    finish(
+        stream_body_messages(spark, log_dir, starting_offsets={0: 4})
+        .writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+        .trigger(**DRAIN).start()
+    )
+    got = sorted((r.partition, r.offset) for r in spark.read.parquet(out).collect())
+    assert got == [(0, 4), (0, 5)] + [(1, o) for o in range(6)]
+    assert "body" in spark.read.parquet(out).columns
