@@ -70,3 +70,12 @@ def test_load_new_files_loads_each_file_once(spark):
         f.write("LocationID,Borough\n4,D\n")
     assert load() == 1
     assert sorted(r.LocationID for r in spark.read.parquet(target).collect()) == ["1", "2", "3"]
+
+
+def test_command_line_runs_a_job(spark, small_dir):
+    from layerflow.__main__ import main, resolve
+
+    assert resolve("trips.color_counts").__name__ == "color_counts"
+    out = run_folder(spark, "cli-out")
+    main(["trips.color_counts", small_dir, out])
+    assert sorted(r.color for r in spark.read.parquet(out).collect()) == ["green", "yellow"]
