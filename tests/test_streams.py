@@ -172,3 +172,36 @@ def test_message_stream_starts_at_inclusive_offsets(spark):
     got = sorted((r.partition, r.offset) for r in spark.read.parquet(out).collect())
     assert got == [(0, 4), (0, 5)] + [(1, o) for o in range(6)]
     assert "body" in spark.read.parquet(out).columns
+
+
+def test_trip_flow_drains_end_to_end(spark, small_dir):
+    from collections import Counter
+
+    from layerflow.operators import trips
+    from layerflow.streaming.flow import TripFlow
+
+    from .support import assert_same_rows
+
+    root = run_folder(spark, "flow")
+    landing, topic = f"{root}/landing", f"{root}/topic"
+    yellow = spark.read.parquet(f"{small_dir}/yellow_trips.parquet").drop("file_name")
+    yellow.coalesce(1).write.json(f"{root}/landing-staging")
+    os.makedirs(landing.replace("file:", ""))
+    for name in os.listdir(f"{root}/landing-staging".replace("file:", "")):
+        if name.startswith("part-"):
+            os.replace(f"{root}/landing-staging/{name}".replace("file:", ""), f"{landing}/yellow_tripdata_0.json".replace("file:", ""))
+    spark.read.parquet(f"{small_dir}/green_messages.parquet").coalesce(1).write.parquet(topic)
+
+    summary = tables.provision_table(spark, "flow_test_summary", schemas.GOLD, reset=True)
+
+    def zones(session):
+        return session.read.parquet(f"{small_dir}/taxi_zones.parquet")
+
+    flow = TripFlow(spark, root, landing, topic, zones, summary_table=summary)
+    flow.seed_silver(spark.read.parquet(f"{small_dir}/refined_trips.parquet"))
+    flow.drain()
+    flow.drain()
+    final_silver = flow.read_silver().select(*schemas.column_names(schemas.SILVER))
+    assert Counter(map(tuple, flow.read_detail().collect())) == Counter(map(tuple, final_silver.collect()))
+    assert_same_rows(tables.read(spark, summary).collect(), trips.route_totals(final_silver).collect())
+    assert final_silver.count() > spark.read.parquet(f"{small_dir}/refined_trips.parquet").count()
