@@ -58,9 +58,14 @@ def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
-def ensure_dir(path: str) -> str:
+def ensure_dir(path: str, spark: SparkSession | None = None) -> str:
+    """Create a folder (and its parents) if it is missing, locally or on the cluster's file system."""
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
+    elif spark is not None:
+        jvm = spark.sparkContext._jvm
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
     return path
 
 
