@@ -205,3 +205,8 @@ def test_trip_flow_drains_end_to_end(spark, small_dir):
     assert Counter(map(tuple, flow.read_detail().collect())) == Counter(map(tuple, final_silver.collect()))
     assert_same_rows(tables.read(spark, summary).collect(), trips.route_totals(final_silver).collect())
     assert final_silver.count() > spark.read.parquet(f"{small_dir}/refined_trips.parquet").count()
+    finish(*flow.monitor(prefix="flowtest", trigger=DRAIN))
+    silver_counts = {r.color: r.row_count for r in spark.table("flowtest_silver_counts").collect()}
+    assert silver_counts == {r.color: r["count"] for r in final_silver.groupBy("color").count().collect()}
+    assert flow.current_gold_rows() == trips.route_totals(final_silver).count()
+    assert spark.table("flowtest_gold_preview").count() <= 100
