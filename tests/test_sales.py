@@ -77,3 +77,20 @@ def test_adaptive_execution_turns_the_shuffle_join_into_a_broadcast(spark, odd_d
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_daily_quantity_shuffle_is_coalesced(spark, odd_dir):
+    from layerflow.operators.sales import daily_quantity
+
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        df = daily_quantity(spark.read.parquet(f"{odd_dir}/product_sales.parquet"))
+        df.collect()
+        out = StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+        final = out.getvalue().split("== Initial Plan ==")[0]
+        assert "AQEShuffleRead" in final and "coalesced" in final
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
