@@ -210,3 +210,31 @@ def test_trip_flow_drains_end_to_end(spark, small_dir):
     assert silver_counts == {r.color: r["count"] for r in final_silver.groupBy("color").count().collect()}
     assert flow.current_gold_rows() == trips.route_totals(final_silver).count()
     assert spark.table("flowtest_gold_preview").count() <= 100
+
+
+def test_delete_from_silver_rebuilds_downstream(spark, small_dir):
+    from layerflow.operators import trips
+    from layerflow.streaming.flow import TripFlow
+
+    from .support import assert_same_rows
+
+    root = run_folder(spark, "flow-delete")
+    landing, topic = f"{root}/landing", f"{root}/topic"
+    os.makedirs(landing.replace("file:", ""))
+    spark.read.parquet(f"{small_dir}/green_messages.parquet").coalesce(1).write.parquet(topic)
+    summary = tables.provision_table(spark, "flow_delete_summary", schemas.GOLD, reset=True)
+
+    def zones(session):
+        return session.read.parquet(f"{small_dir}/taxi_zones.parquet")
+
+    flow = TripFlow(spark, root, landing, topic, zones, summary_table=summary)
+    flow.seed_silver(spark.read.parquet(f"{small_dir}/refined_trips.parquet"))
+    flow.drain()
+    before = flow.read_silver().count()
+    rebuilt = flow.delete_from_silver("pickup_borough = 'Unknown'")
+    rebuilt.drain()
+    kept = rebuilt.read_silver().select(*schemas.column_names(schemas.SILVER))
+    assert kept.filter("pickup_borough = 'Unknown'").count() == 0
+    assert kept.count() == before - flow.read_silver().filter("pickup_borough = 'Unknown'").count()
+    assert_same_rows(tables.read(spark, summary).collect(), trips.route_totals(kept).collect())
+    assert rebuilt.read_detail().count() == kept.count()
