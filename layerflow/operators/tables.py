@@ -104,6 +104,39 @@ def provision_table(
     return name
 
 
+def provision_tables(
+    spark: SparkSession,
+    database: str,
+    table_schemas: dict[str, StructType],
+    locations: dict[str, str] | None = None,
+    properties: dict[str, dict[str, str]] | None = None,
+    reset: bool = False,
+) -> list[str]:
+    """Create a database and its empty typed Parquet tables; return their qualified names.
+
+    Tables without a location are managed by the catalog, so a ``reset``
+    drops them together with their data. Tables given a location keep their
+    files when dropped.
+    """
+    if not spark.catalog.databaseExists(database):
+        app = spark.sparkContext.applicationId
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{shared_root(spark)}/layerflow/{database}/{app}'")
+    names = []
+    for table, schema in table_schemas.items():
+        name = f"{database}.{table}"
+        if reset:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        where = f" LOCATION '{(locations or {})[table]}'" if table in (locations or {}) else ""
+        props = (properties or {}).get(table)
+        tail = ""
+        if props:
+            tail = " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{_quote(v)}'" for k, v in props.items()) + ")"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet{where}{tail}")
+        names.append(name)
+    return names
+
+
 def _quote(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 

@@ -160,3 +160,17 @@ def test_people_jobs_leave_the_expected_tables(spark, odd_dir):
     accepted = all(r.violating_rows == 0 for r in report.values())
     assert all(r.write_accepted == accepted for r in report.values())
     assert tables.read(spark, "people_required").count() == (people.count() if accepted else 0)
+
+
+def test_provision_tables_and_reset(spark):
+    names = tables.provision_tables(
+        spark, "trips_db", {"silver": schemas.SILVER, "gold": schemas.GOLD}, properties={"gold": {"layer": "gold"}}
+    )
+    assert names == ["trips_db.silver", "trips_db.gold"]
+    assert spark.table("trips_db.silver").columns == schemas.column_names(schemas.SILVER)
+    assert tables.table_properties(spark, "trips_db.gold")["layer"] == "gold"
+    row = spark.createDataFrame([("yellow", "B", "Z", "B", "Z", 1, 1.0, 1.0, 1.0)], schemas.GOLD)
+    tables.append_to_table(spark, "trips_db.gold", row)
+    assert spark.table("trips_db.gold").count() == 1
+    tables.provision_tables(spark, "trips_db", {"gold": schemas.GOLD}, reset=True)
+    assert spark.table("trips_db.gold").count() == 0
