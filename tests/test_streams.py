@@ -238,3 +238,41 @@ def test_delete_from_silver_rebuilds_downstream(spark, small_dir):
     assert kept.count() == before - flow.read_silver().filter("pickup_borough = 'Unknown'").count()
     assert_same_rows(tables.read(spark, summary).collect(), trips.route_totals(kept).collect())
     assert rebuilt.read_detail().count() == kept.count()
+
+
+def test_trip_flow_runs_continuously(spark, small_dir):
+    import time
+
+    from layerflow.operators import trips
+    from layerflow.streaming.flow import TripFlow
+
+    from .support import assert_same_rows
+
+    root = run_folder(spark, "flow-continuous")
+    landing, topic = f"{root}/landing", f"{root}/topic"
+    os.makedirs(landing.replace("file:", ""))
+    spark.read.parquet(f"{small_dir}/green_messages.parquet").coalesce(1).write.parquet(topic)
+    summary = tables.provision_table(spark, "flow_continuous_summary", schemas.GOLD, reset=True)
+
+    def zones(session):
+        return session.read.parquet(f"{small_dir}/taxi_zones.parquet")
+
+    flow = TripFlow(spark, root, landing, topic, zones, summary_table=summary)
+    flow.seed_silver(spark.read.parquet(f"{small_dir}/refined_trips.parquet"))
+    queries = flow.start()
+    try:
+        deadline = time.time() + 240
+        want = None
+        while time.time() < deadline:
+            for q in queries:
+                q.processAllAvailable()
+            silver_rows = flow.read_silver().select(*schemas.column_names(schemas.SILVER))
+            want = trips.route_totals(silver_rows).collect()
+            if tables.read(spark, summary).count() == len(want) and flow.read_detail().count() == silver_rows.count():
+                break
+            time.sleep(5)
+        assert_same_rows(tables.read(spark, summary).collect(), want)
+    finally:
+        for q in queries:
+            q.stop()
+    assert all(q.exception() is None for q in queries)
