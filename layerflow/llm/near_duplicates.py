@@ -135,7 +135,8 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``. Words are compared with A to Z in lower
     case. Returns one row per row: ``doc_id``, ``text_key`` (a hash of the text),
     ``n_shingles``, ``component_id`` (the smallest id reachable over links, the
-    own included) and ``kept``, true where the two ids are equal. A text without
+    own included), ``kept``, true where the two ids are equal, and ``near_group``,
+    a number for the group, null for texts without words. A text without
     words links with nothing; repeated rows and equal sets are linked; a null id
     counts as missing unless the whole group has no other.
     """
@@ -163,10 +164,27 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     smallest = located.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return located.join(smallest, "root", "left").select(
         "doc_id", "text_key", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"),
-        F.coalesce("least", "doc_id").eqNullSafe(F.col("doc_id")).alias("kept"),
+        F.coalesce("least", "doc_id").eqNullSafe(F.col("doc_id")).alias("kept"), F.col("root").alias("near_group"),
     )
 
 
+def keep_one(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """One row of each group of near duplicates, the one with the smallest id, with all its columns.
+
+    Texts without words all stay; only repeated rows of them go.
+    """
+    found = group_near_duplicates(docs, percent)
+    alone = F.col("near_group").isNull()
+    first = (
+        found.groupBy("near_group", F.when(alone, F.col("doc_id")), F.when(alone, F.col("text_key")))
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first"))
+        .select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key"))
+    )
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    chosen = keyed.join(first, keyed["doc_id"].eqNullSafe(first["_id"]) & (keyed["_text_key"] == first["_key"]), "left_semi")
+    return chosen.dropDuplicates(["doc_id", "_text_key"]).select(*docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents at 85 percent overlap."""
     found = group_near_duplicates(documents(spark, data_dir, "doc_id", "text"), percent=85)
