@@ -12,6 +12,7 @@ import codecs
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -24,7 +25,7 @@ from layerflow.llm.common import documents, whole_text
 
 SPACE = "▁"
 # Limits of the caches in a worker; each starts afresh when it is full.
-CACHE_WORDS, CACHE_PAIRS = 700_000, 1_000_000
+CACHE_WORDS, CACHE_PAIRS = 1_200_000, 1_000_000
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -156,6 +157,12 @@ class PieceCodec:
         return text[1:] if first is not None and first != self.bytes[32] and text[:1] == " " else text
 
 
+@lru_cache(maxsize=1)
+def shared_codec(model: bytes) -> PieceCodec:
+    """One codec for all tasks of a worker process, so that later tasks know the words of earlier ones."""
+    return PieceCodec(model)
+
+
 def with_pieces(docs: DataFrame, model: bytes, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Add each text's piece ids, begin and end included, and the text they decode to.
 
@@ -167,7 +174,7 @@ def with_pieces(docs: DataFrame, model: bytes, ids: str = "ids", decoded: str =
     schema = StructType(kept.schema.fields + [StructField(ids, BinaryType()), StructField(decoded, StringType())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model)
+        codec = shared_codec(model)
         begin, end = (np.array([i], "<u4").tobytes() for i in (codec.begin, codec.end))
         for batch in batches:
             for i in range(0, batch.num_rows, 256):

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from layerflow.llm.common import documents, whole_text, written
 
 BLOCK_IDS = 1 << 20
 # Cached encodings per worker; the cache starts afresh when it is full.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 1_500_000
 
 BLOCKS = "part int, block int, first long, bits int, doc_ids array<long>, lengths array<long>, packed binary"
 
@@ -83,6 +84,12 @@ class WordEncoder:
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, so that later tasks know the words of earlier ones."""
+    return WordEncoder(tokenizer_json)
+
+
 def write_blocks(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     """Encode every text, end it with ``end_id`` and store the ids in packed blocks.
 
@@ -97,7 +104,7 @@ def write_blocks(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_json)
+        encoder = shared_encoder(tokenizer_json)
         part, block, first = TaskContext.get().partitionId(), 0, 0
         doc_ids: list[int | None] = []
         held: list[bytes] = []
