@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerflow.operators.rows import sort_by_total
-from layerflow.session import BROADCAST_MAX_ROWS, row_count_at_most
 
 
 def daily_quantity(sales: DataFrame) -> DataFrame:
@@ -19,19 +18,14 @@ def item_revenue(
     sales: DataFrame,
     items: DataFrame,
     max_price: int | None = None,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Daily ``sum(s_quantity * i_price)`` over sales joined to their items.
 
     ``max_price`` keeps items priced strictly below it (NULL prices fail).
-    Two plans give the same rows:
-
-    * When the (filtered) item side is proven small it is broadcast: the sales
-      side is never shuffled for the join, so the hot item stays spread over
-      every scan task, and only per-date partial sums cross the network.
-    * Otherwise sales are first summed per (date, item). A partial aggregate
-      before the shuffle folds the hot item's rows to one row per date in each
-      task, so the shuffle join that follows meets no hot key.
+    Sales are first summed per date and item. The partial sums fold the hot
+    item's rows to one row per date in each task before anything is shuffled,
+    so the join that follows meets no hot key, whether Spark broadcasts the
+    items or shuffles both sides.
 
     Because an item has one price, the sum of quantity times price over a
     (date, item) group is that price times the group's summed quantity, with
@@ -42,13 +36,9 @@ def item_revenue(
     if max_price is not None:
         dim = dim.filter(F.col("i_price") < max_price)
     fact = sales.select(F.col("s_item_id").cast("bigint").alias("_item"), "s_quantity", "s_date")
-    if row_count_at_most(dim, broadcast_max_rows):
-        joined = fact.join(F.broadcast(dim), "_item", "inner")
-        revenue = F.col("s_quantity").cast("bigint") * F.col("i_price")
-    else:
-        per_item_day = fact.groupBy("s_date", "_item").agg(F.sum("s_quantity").cast("bigint").alias("s_quantity"))
-        joined = per_item_day.join(dim, "_item", "inner")
-        revenue = F.col("s_quantity") * F.col("i_price")
+    per_item_day = fact.groupBy("s_date", "_item").agg(F.sum("s_quantity").cast("bigint").alias("s_quantity"))
+    joined = per_item_day.join(dim, "_item", "inner")
+    revenue = F.col("s_quantity") * F.col("i_price")
     daily = joined.groupBy("s_date").agg(F.sum(revenue).cast("bigint").alias("total_sales"))
     return sort_by_total(daily, "total_sales")
 

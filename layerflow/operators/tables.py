@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from layerflow.session import BROADCAST_MAX_ROWS, log, row_count_at_most, shared_root
+from layerflow.session import log, shared_root
 
 DATABASE = "layerflow"
 
@@ -93,13 +93,20 @@ def provision_table(
 ) -> str:
     """Create an empty typed Parquet table; ``reset`` drops an existing one first."""
     name = qualified(spark, table)
+    return _create_empty(spark, name, schema, location or version_folder(spark, table), properties, reset)
+
+
+def _create_empty(
+    spark: SparkSession, name: str, schema: StructType, location: str | None, properties: dict[str, str] | None, reset: bool
+) -> str:
+    """Create a typed table; a reset one starts in a new folder below its location, apart from its old files."""
     if reset:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+        location = location and f"{location.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    where = f" LOCATION '{location or version_folder(spark, table)}'"
-    props = ""
-    if properties:
-        props = " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{_quote(v)}'" for k, v in properties.items()) + ")"
+    where = f" LOCATION '{location}'" if location else ""
+    props = ", ".join(f"'{k}' = '{_quote(v)}'" for k, v in (properties or {}).items())
+    props = f" TBLPROPERTIES ({props})" if props else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet{where}{props}")
     return name
 
@@ -115,26 +122,18 @@ def provision_tables(
     """Create a database and its empty typed Parquet tables; return their qualified names.
 
     Tables without a location are managed by the catalog, so a ``reset``
-    drops them together with their data. Tables given a location keep their
-    files when dropped.
+    drops them together with their data. Tables given a location start empty
+    after a ``reset`` too, in a new folder below it; old files are left in place.
     """
     if not spark.catalog.databaseExists(database):
         app = spark.sparkContext.applicationId
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{shared_root(spark)}/layerflow/{database}/{app}'")
-    names = []
-    for table, schema in table_schemas.items():
-        name = f"{database}.{table}"
-        if reset:
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        where = f" LOCATION '{(locations or {})[table]}'" if table in (locations or {}) else ""
-        props = (properties or {}).get(table)
-        tail = ""
-        if props:
-            tail = " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{_quote(v)}'" for k, v in props.items()) + ")"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet{where}{tail}")
-        names.append(name)
-    return names
+    return [
+        _create_empty(
+            spark, f"{database}.{table}", schema, (locations or {}).get(table), (properties or {}).get(table), reset
+        )
+        for table, schema in table_schemas.items()
+    ]
 
 
 def _quote(text: str) -> str:
@@ -295,7 +294,7 @@ def compact_log(
     lineage: str,
     table: str,
     target_bytes: int = DEFAULT_TARGET_FILE_BYTES,
-    cluster_by: str | None = None,
+    cluster_by: tuple[str, ...] = (),
     bytes_per_row: float | None = None,
 ) -> int:
     """Add the rows of an append-only log that ``table`` does not cover yet as its next generation.
@@ -306,7 +305,7 @@ def compact_log(
     folder that stays unread until ``ALTER TABLE ... ADD PARTITION`` registers
     it in one catalog step; readers see a generation whole or not at all.
     The log itself is never rewritten, so streams reading it see each file
-    once. ``cluster_by`` range-partitions the files on a column so its
+    once. ``cluster_by`` range-partitions the files on columns so their
     statistics prune reads; ``bytes_per_row`` sizes the files (by default
     from per-type sizes). Returns the files written, 0 when all is covered.
     """
@@ -322,8 +321,6 @@ def compact_log(
     else:
         root = table_location(spark, table)
         covered = read(spark, table).select(lineage).distinct()
-        if row_count_at_most(covered, BROADCAST_MAX_ROWS):
-            covered = F.broadcast(covered)
         uncovered = log_rows.join(covered, lineage, "left_anti")
         known = _generations(spark, table)
         generation = (known[-1] + 1) if known else 0
@@ -332,8 +329,8 @@ def compact_log(
         return 0
     per_row = bytes_per_row or estimated_row_bytes(log_rows.schema)
     num_files = max(1, math.ceil(rows * per_row / target_bytes))
-    if cluster_by is not None:
-        laid_out = uncovered.repartitionByRange(num_files, cluster_by).sortWithinPartitions(cluster_by)
+    if cluster_by:
+        laid_out = uncovered.repartitionByRange(num_files, *cluster_by).sortWithinPartitions(*cluster_by)
     else:
         laid_out = uncovered.repartition(num_files)
     folder = f"{root.rstrip('/')}/{GENERATION}={generation}"
@@ -356,15 +353,22 @@ def write_balanced(
 ) -> str:
     """Write ``df`` as a new table of fewer, evenly sized files.
 
-    The rebalance hint spreads rows evenly over tasks whatever their keys, so
-    a hot key cannot fill one task, and adaptive execution merges small
-    partitions; a per-file row cap keeps every file near ``target_bytes``.
+    The rows are written once to measure how many bytes they take, and then
+    dealt evenly over as many files as that needs, whatever their keys or
+    widths. Should mixing the rows make them compress so much worse that a file
+    passes twice ``target_bytes``, they are dealt over more files.
     """
-    max_records = max(1, target_bytes // estimated_row_bytes(df.schema))
-    name = qualified(spark, table)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    folder = version_folder(spark, table)
-    df.hint("rebalance").write.option("maxRecordsPerFile", max_records).parquet(folder)
+    measured = version_folder(spark, table)
+    df.hint("rebalance").write.parquet(measured)
+    rows = spark.read.schema(df.schema).parquet(measured)
+    num_files = math.ceil((data_files(spark, measured).agg(F.sum("length")).first()[0] or 0) / target_bytes) or 1
+    while True:
+        folder = version_folder(spark, table)
+        rows.repartition(num_files).write.parquet(folder)
+        largest = data_files(spark, folder).agg(F.max("length")).first()[0] or 0
+        if largest <= 2 * target_bytes or num_files >= rows.count():
+            break
+        num_files = math.ceil(num_files * largest / target_bytes)
     register_table(spark, table, folder)
     return folder
 

@@ -19,7 +19,6 @@ from layerflow.functions.times import (
     parse_time_text,
     trip_minutes,
 )
-from layerflow.session import broadcast_if_small
 
 # Feed colors and the prefix of their time columns.
 FEED_PREFIXES = {"yellow": "tpep_", "green": "lpep_"}
@@ -76,11 +75,10 @@ def attach_zones(
 
     Adds ``pickup_borough``, ``pickup_zone_name``, ``dropoff_borough`` and
     ``dropoff_zone_name``. An unknown or NULL id drops the trip; an id listed
-    twice yields one row per listing. The lookup is broadcast only after its
-    size is checked, so the trip side is never shuffled for these joins.
+    twice yields one row per listing. A lookup within Spark's broadcast
+    limit leaves the trip side unshuffled.
     """
     lookup = zones.select(F.col("LocationID").alias("_zone_id"), "Borough", "Zone")
-    lookup = broadcast_if_small(lookup)
     pick = lookup.select(
         F.col("_zone_id").alias("_pu_id"),
         F.col("Borough").alias("pickup_borough"),
@@ -165,11 +163,9 @@ def feed_quality(bronze: DataFrame, zones: DataFrame) -> DataFrame:
     Counts are independent of each other. ``refined_rows`` is the number of
     silver rows refining yields for the color, zone duplicates multiplying.
     The zone ids are reduced to a per-id listing count with one aggregate over
-    the lookup, joined once per trip end (broadcast after a size check).
+    the lookup, joined once per trip end.
     """
-    listings = broadcast_if_small(
-        zones.filter(F.col("LocationID").isNotNull()).groupBy("LocationID").agg(F.count("*").alias("n"))
-    )
+    listings = zones.filter(F.col("LocationID").isNotNull()).groupBy("LocationID").agg(F.count("*").alias("n"))
     pu = listings.select(F.col("LocationID").alias("_pu"), F.col("n").alias("_pu_n"))
     do = listings.select(F.col("LocationID").alias("_do"), F.col("n").alias("_do_n"))
     timed = bronze.select(
@@ -202,12 +198,11 @@ def payment_rate_summary(bronze: DataFrame, payment_types: DataFrame, rate_codes
     """Trips and amounts per color, payment description and rate description.
 
     Codes missing from a lookup (or NULL) keep the trip with a NULL
-    description. The lookups are left-joined after a size check proves them
-    small enough to broadcast, so the trips are shuffled only as partial
-    aggregates.
+    description. Lookups within Spark's broadcast limit leave the
+    trips to be shuffled only as partial aggregates.
     """
-    payments = broadcast_if_small(payment_types.select("payment_type", "payment_desc"))
-    rates = broadcast_if_small(rate_codes.select(F.col("RatecodeID").alias("_rate"), "rate_desc"))
+    payments = payment_types.select("payment_type", "payment_desc")
+    rates = rate_codes.select(F.col("RatecodeID").alias("_rate"), "rate_desc")
     joined = bronze.join(payments, "payment_type", "left").join(rates, F.col("RatecodeID") == F.col("_rate"), "left")
     return joined.groupBy("color", "payment_desc", "rate_desc").agg(
         F.count("*").alias("trips"),

@@ -13,13 +13,13 @@ from layerflow import schemas
 from layerflow.functions.times import filter_time_range, parse_time_text, trip_minutes
 from layerflow.operators import trips
 from layerflow.operators.rows import count_by, count_tables, preview_rows, sort_by_text
-from layerflow.session import read_table, spread_if_coarse, use_utc
+from layerflow.session import read_table, use_utc
 
 
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.bronze_from_feeds(
-        spread_if_coarse(read_table(spark, data_dir, "yellow_trips")),
-        spread_if_coarse(read_table(spark, data_dir, "green_trips")),
+        read_table(spark, data_dir, "yellow_trips"),
+        read_table(spark, data_dir, "green_trips"),
     )
 
 
@@ -53,7 +53,7 @@ def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow pickup and dropoff text with their parsed timestamps and pickup date."""
     use_utc(spark)
-    yellow = spread_if_coarse(read_table(spark, data_dir, "yellow_trips"))
+    yellow = read_table(spark, data_dir, "yellow_trips")
     pickup = parse_time_text(F.col("tpep_pickup_datetime"))
     dropoff = parse_time_text(F.col("tpep_dropoff_datetime"))
     return yellow.select(
@@ -68,7 +68,7 @@ def parse_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_minutes_calc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-minute duration of every yellow trip from its raw time text."""
     use_utc(spark)
-    yellow = spread_if_coarse(read_table(spark, data_dir, "yellow_trips"))
+    yellow = read_table(spark, data_dir, "yellow_trips")
     return yellow.select(
         "tpep_pickup_datetime",
         "tpep_dropoff_datetime",
@@ -81,7 +81,7 @@ def trip_minutes_calc(spark: SparkSession, data_dir: str) -> DataFrame:
 def pickup_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow rows whose parsed pickup lies strictly inside 2019 and 2020."""
     use_utc(spark)
-    yellow = spread_if_coarse(read_table(spark, data_dir, "yellow_trips"))
+    yellow = read_table(spark, data_dir, "yellow_trips")
     parsed = yellow.withColumn("_pickup", parse_time_text(F.col("tpep_pickup_datetime")))
     return filter_time_range(parsed, "_pickup").drop("_pickup")
 

@@ -1,4 +1,4 @@
-"""Session helpers shared by every job: time zone, work folders and size checks."""
+"""Session helpers shared by every job: time zone, work folders and table paths."""
 
 from __future__ import annotations
 
@@ -8,14 +8,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Counts that jobs report (rows sent, loaded, deleted, cloned) go to this logger.
 log = logging.getLogger("layerflow")
 
-# Largest lookup, in rows, that a job broadcasts to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def use_utc(spark: SparkSession) -> None:
     """Trip times are UTC wall-clock text, so every job reads them under UTC."""
@@ -78,31 +74,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows; reads no more than that."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a lookup for broadcast only after proving its size.
-
-    Above the bound the join is left to the planner: a shuffle join, which
-    adaptive execution can still turn into a broadcast at run time.
-    """
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
-
-def spread_if_coarse(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer partitions than cores.
-
-    A file written as one large row group is read by one task however many
-    cores there are; per-row parsing or decoding then runs on one core. Such
-    an input is round-robined over the session's parallelism first. Inputs
-    of many files already have more partitions than cores and pass through
-    unchanged, with no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+def move_folder(spark: SparkSession, finished: str, target: str) -> None:
+    """Rename a finished folder, so that all of its files appear at ``target`` at once."""
+    jvm = spark.sparkContext._jvm
+    source, place = jvm.org.apache.hadoop.fs.Path(finished), jvm.org.apache.hadoop.fs.Path(target)
+    if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, place):
+        raise OSError(f"could not move {finished} to {target}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from layerflow import schemas
 from layerflow.functions.records import encode_columns
 from layerflow.operators.rows import sort_by_text
-from layerflow.session import log
+from layerflow.session import log, path_exists
 
 
 def encode_green(df: DataFrame, key_col: str | None = "lpep_pickup_datetime") -> DataFrame:
@@ -46,14 +46,15 @@ def publish_messages(
     ordered = sort_by_text(messages, order_col) if order_col else messages
     payload = [c for c in ("key", "value") if c in messages.columns]
     if kafka_options:
-        ordered.select(*payload).write.format("kafka").options(**kafka_options).option("topic", topic).save()
-        sent = ordered.count()
+        counted = Observation()
+        rows = ordered.select(*payload).observe(counted, F.count(F.lit(1)).alias("sent"))
+        rows.write.format("kafka").options(**kafka_options).option("topic", topic).save()
+        sent = counted.get["sent"]
         log.info("sent %d messages to %s", sent, topic)
         return sent
-    try:
+    last = None
+    if path_exists(spark, sink):
         last = spark.read.schema(schemas.MESSAGES).parquet(sink).agg(F.max("offset")).first()[0]
-    except Exception:
-        last = None
     base = -1 if last is None else last
     log_rows = ordered.select(
         F.lit(topic).alias("topic"),

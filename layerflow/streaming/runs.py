@@ -7,6 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 # Run until every available input is processed, in as many batches as the caps allow.
 DRAIN = {"availableNow": True}
 
+# File streams skip files much older than the newest one they saw, unless told otherwise.
+# A file that arrives late keeps its old date, so every stream here accepts any age.
+ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
     """Apply a trigger given as keyword arguments, e.g. ``{"processingTime": "15 seconds"}``."""
@@ -22,4 +26,5 @@ def finish(*queries: StreamingQuery) -> None:
 
 
 def rows_processed(query: StreamingQuery) -> int:
+    """Input rows of the triggers that the query still remembers, ``spark.sql.streaming.numRecentProgressUpdates`` of them."""
     return sum(p.get("numInputRows", 0) for p in query.recentProgress)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from layerflow.streaming.runs import ANY_AGE
+
 
 def stream_table(
     spark: SparkSession,
@@ -19,7 +21,7 @@ def stream_table(
     ``max_files`` caps the files per trigger and changes only how many
     triggers it takes.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).options(**ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if pattern:

@@ -21,21 +21,19 @@ def brute_force(sales_rows, item_rows, max_price=None):
     return {d: (sum(v for v in vals if v is not None) if any(v is not None for v in vals) else None) for d, vals in totals.items()}
 
 
-def test_both_join_plans_give_the_brute_force_result(spark, odd_dir):
+def test_item_revenue_gives_the_brute_force_result(spark, odd_dir):
     sales = spark.read.parquet(f"{odd_dir}/product_sales.parquet")
     items = spark.read.parquet(f"{odd_dir}/products.parquet")
     want = brute_force(sales.collect(), items.collect())
-    for bound in (10**9, 0):
-        got = {r.s_date: r.total_sales for r in item_revenue(sales, items, broadcast_max_rows=bound).collect()}
-        assert got == want
-    cheap = {r.s_date: r.total_sales for r in item_revenue(sales, items, max_price=10, broadcast_max_rows=0).collect()}
+    assert {r.s_date: r.total_sales for r in item_revenue(sales, items).collect()} == want
+    cheap = {r.s_date: r.total_sales for r in item_revenue(sales, items, max_price=10).collect()}
     assert cheap == brute_force(sales.collect(), items.collect(), max_price=10)
 
 
-def test_large_dimension_plan_aggregates_before_the_join(spark, capsys):
+def test_revenue_aggregates_before_the_join(spark, capsys):
     items = generate_items(spark, 500, seed=3)
     sales = generate_skewed_sales(spark, 20_000, 500, seed=4, num_partitions=8)
-    item_revenue(sales, items, broadcast_max_rows=10).explain()
+    item_revenue(sales, items).explain()
     plan = capsys.readouterr().out
     join_at = plan.index("Join")
     assert "partial_sum" in plan[join_at:]
@@ -63,7 +61,7 @@ def test_adaptive_execution_turns_the_shuffle_join_into_a_broadcast(spark, odd_d
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
-        df = item_revenue(sales, items, max_price=10, broadcast_max_rows=0)
+        df = item_revenue(sales, items, max_price=10)
         df.collect()
         out = StringIO()
         with contextlib.redirect_stdout(out):

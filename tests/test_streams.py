@@ -1,11 +1,14 @@
 import os
+import time
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from layerflow import schemas
-from layerflow.operators import tables
+from layerflow.operators import tables, trips
+from layerflow.operators.loads import load_new_files
 from layerflow.session import run_folder
-from layerflow.streaming import gold, monitor, publish, silver
+from layerflow.streaming import gold, ingest, monitor, publish, silver
 from layerflow.streaming.runs import DRAIN, finish
 from layerflow.streaming.tables import stream_table
 
@@ -124,7 +127,6 @@ def test_compaction_keeps_the_log_for_streams(spark, small_dir):
 
 
 def test_refine_runs_on_a_stream(spark, small_dir):
-    from layerflow.operators import trips
     from layerflow.streaming.ingest import BRONZE_STORED
 
     bronze_dir = run_folder(spark, "bronze-for-refine")
@@ -276,3 +278,54 @@ def test_trip_flow_runs_continuously(spark, small_dir):
         for q in queries:
             q.stop()
     assert all(q.exception() is None for q in queries)
+
+
+def test_late_files_with_old_dates_are_read(spark):
+    source, out = run_folder(spark, "dated"), run_folder(spark, "dated-out")
+    os.makedirs(source)
+    for number, days in enumerate((0, 30, 0)):
+        with open(f"{source}/{number}.csv", "w") as f:
+            f.write(f"{number}\n")
+        then = time.time() - days * 86_400
+        os.utime(f"{source}/{number}.csv", (then, then))
+        assert load_new_files(spark, out, source, StructType().add("n", "integer"), f"{out}-checkpoint") == 1
+    assert sorted(r.n for r in spark.read.parquet(out).collect()) == [0, 1, 2]
+
+
+def test_loads_of_many_triggers_report_every_row(spark):
+    source, out = run_folder(spark, "many"), run_folder(spark, "many-out")
+    os.makedirs(source)
+    for number in range(130):
+        with open(f"{source}/{number}.csv", "w") as f:
+            f.write(f"{number}\n")
+    schema = StructType().add("n", "integer")
+    assert load_new_files(spark, out, source, schema, f"{out}-checkpoint", max_files_per_trigger=1) == 130
+
+
+def test_equal_keys_from_two_broker_partitions_both_arrive_and_survive_compaction(spark, small_dir):
+    zones = spark.read.parquet(f"{small_dir}/taxi_zones.parquet")
+    yellow = spark.read.parquet(f"{small_dir}/yellow_trips.parquet").drop("file_name")
+    bronze = trips.to_bronze(trips.normalize_feed(yellow, "yellow")).withColumn("source_file", F.lit("green-trips"))
+    path, table = run_folder(spark, "broker-bronze"), "broker_compacted_test"
+    for _ in range(2):
+        bronze.write.mode("append").parquet(path)
+        ingest.compact_bronze(spark, path, table)
+        assert ingest.read_bronze(spark, path, table).count() == spark.read.parquet(path).count()
+    silver_path = run_folder(spark, "broker-silver")
+    silver.seed_silver(spark.createDataFrame([], schemas.SILVER), silver_path)
+    refined = trips.refine_trips(bronze.union(bronze), zones).count()
+    assert silver.merge_batch(bronze.union(bronze), 0, "green", lambda s: zones, silver_path) == refined
+
+
+def test_an_unfinished_silver_load_stays_out_of_sight(spark, small_dir):
+    rows = spark.read.parquet(f"{small_dir}/refined_trips.parquet")
+    path = run_folder(spark, "half-silver")
+    silver.seed_silver(rows, path)
+    rows.limit(3).write.parquet(f"{path}/_yellow-000000000-half")
+    assert silver.read_silver(spark, path).count() == rows.count()
+    out, checkpoint = run_folder(spark, "half-out"), run_folder(spark, "half-ckpt")
+    finish(
+        silver.stream_silver(spark, path).writeStream.format("parquet").option("path", out)
+        .option("checkpointLocation", checkpoint).trigger(**DRAIN).start()
+    )
+    assert spark.read.parquet(out).count() == rows.count()

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from layerflow import schemas
 from layerflow.operators import constraints, tables
+from layerflow.session import run_folder
 
 PEOPLE = "person_id bigint, First string, Last string, Age int"
 
@@ -103,12 +104,25 @@ def test_hash_distributed_write_keeps_keys_together(spark, small_dir):
     assert out.agg(F.max("bucket")).first()[0] <= 7
 
 
-def test_balanced_write_caps_file_size(spark, small_dir):
-    yellow = spark.read.parquet(f"{small_dir}/yellow_trips.parquet")
-    folder = tables.write_balanced(spark, yellow, "balanced_yellow", target_bytes=20_000)
+@pytest.mark.parametrize("width", [0, 40])
+def test_balanced_files_lie_near_the_target(spark, small_dir, width):
+    yellow = spark.read.parquet(f"{small_dir}/../sf0.01/yellow_trips.parquet")
+    wide = F.concat_ws("", *[F.sha2(F.concat("tpep_pickup_datetime", F.lit(str(i))), 256) for i in range(width)])
+    rows = yellow.withColumn("wide", wide)
+    target = 1_000_000 if width else 200_000
+    folder = tables.write_balanced(spark, rows, f"balanced_yellow_{width}", target_bytes=target)
     sizes = [r.length for r in tables.data_files(spark, folder).collect()]
-    assert len(sizes) > 1 and max(sizes) <= 2 * 20_000 * 4
-    assert tables.read(spark, "balanced_yellow").count() == yellow.count()
+    assert len(sizes) > 1 and max(sizes) <= 2 * target and min(sizes) >= target / 2
+    assert tables.read(spark, f"balanced_yellow_{width}").count() == yellow.count()
+
+
+def test_a_reset_empties_a_table_with_a_location(spark):
+    place = run_folder(spark, "located")
+    for _ in range(2):
+        tables.provision_tables(spark, "resets", {"people": schemas.PEOPLE}, {"people": place}, reset=True)
+        assert spark.table("resets.people").count() == 0
+        spark.createDataFrame([(1, "A", "B", 3)], PEOPLE).write.insertInto("resets.people")
+        assert spark.table("resets.people").count() == 1
 
 
 def test_not_null_enforcement_reports_each_rule(spark):
