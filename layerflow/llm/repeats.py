@@ -25,7 +25,7 @@ from layerflow.llm.run_index import long_matches
 LEAST, ANCHOR = 400, 200
 # An anchor with more different stretches than this has its windows counted by hash over all tasks.
 MANY_STRETCHES = 2_000
-INDEX_BYTES = 1 << 20
+INDEX_BYTES = 1 << 19
 _PLACES = np.uint64((1 << 27) - 1)
 
 
