@@ -2,37 +2,40 @@
 
 Equal sets of word runs are one node. Each node's set has a signature of
 ``COORDINATES`` minima, and nodes are posted under their coordinate-value pairs.
-Pairs of enough similarity agree in at least ``MATCHES`` coordinates, so:
+Pairs of enough similarity agree in most coordinates, so:
 
 * values that one node has alone are skipped, and so are nodes left with too few;
 * of the rest, rarest first, only a prefix is posted: two nodes that agree often
   enough must meet there;
 * in a short posting list all pairs are counted; in a longer one each node is
-  counted against the list's most typical node.
+  counted against the list's most typical nodes.
 
-Members of a long list that differ from its typical node in the same way also
-share rarer values and meet in the short lists of those. Pairs above the match
+Members of a long list that differ from its typical nodes in the same way also
+share rarer values and meet in the shorter lists of those. Pairs above the match
 threshold are then confirmed on their full sets.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from layerflow.llm.common import documents, written
 from layerflow.llm.components import components
 from layerflow.llm.hashing import mix, ranges, running
 
 RUN = 5
-COORDINATES, MATCHES = 32, 16
-# Posting lists up to this length are joined with themselves.
-SHORT_LIST = 40
+COORDINATES = 32
+# A posting list's nodes are counted against its most typical ones, as many as give this many
+# pairs, one at least. Lists of up to MOST_HEADS nodes are so counted in all pairs.
+LIST_PAIRS, MOST_HEADS = 3_000, 54
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _IN_WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
@@ -102,31 +105,39 @@ def _agreement(a: Column, b: Column) -> Column:
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same))
 
 
-def candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of nodes whose signatures agree in at least MATCHES coordinates."""
+def least_matches(percent: int) -> int:
+    """Coordinates in which nearly all pairs of this similarity agree: four deviations below the mean."""
+    share = percent / 100
+    return max(1, math.floor(COORDINATES * share - 4 * math.sqrt(COORDINATES * share * (1 - share))))
+
+
+def candidates(nodes: DataFrame, matches: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of nodes whose signatures agree in at least ``matches`` coordinates."""
     values = nodes.select("node", F.posexplode("signature").alias("coordinate", "value"))
     posted = values.groupBy("coordinate", "value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     shared = (
         values.join(posted, ["coordinate", "value"]).groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("n", "coordinate", "value"))).alias("shared"), F.sum("n").alias("typical"))
-        .filter(F.size("shared") >= MATCHES)
+        .filter(F.size("shared") >= matches)
     )
     posts = written(
         nodes.select("node", "signature").join(shared, "node")
-        .select("node", "signature", "typical", F.explode(F.slice("shared", F.lit(1), F.size("shared") - (MATCHES - 1))).alias("p"))
+        .select("node", "signature", "typical", F.explode(F.slice("shared", F.lit(1), F.size("shared") - (matches - 1))).alias("p"))
         .select("node", "signature", "typical", "p.*"),
         "near-posts",
     )
-    key = ["coordinate", "value"]
-    enough = _agreement(F.col("a.signature"), F.col("b.signature")) >= MATCHES
-    short = posts.filter(F.col("n") <= SHORT_LIST)
-    same = (F.col("a.coordinate") == F.col("b.coordinate")) & (F.col("a.value") == F.col("b.value"))
-    near = short.alias("a").join(short.alias("b"), same & (F.col("a.node") < F.col("b.node")) & enough)
-    long = posts.filter(F.col("n") > SHORT_LIST)
-    typical = long.groupBy(*key).agg(F.max(F.struct("typical", "node", "signature")).alias("t")).select(*key, "t.node", "t.signature")
-    to_typical = long.alias("a").join(typical.alias("b"), same & (F.col("a.node") != F.col("b.node")) & enough)
-    pair = [F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")]
-    return near.select(*pair).union(to_typical.select(*pair)).distinct()
+    listed = Window.partitionBy("coordinate", "value").orderBy(F.desc("typical"), F.desc("node"))
+    heads = (
+        posts.withColumn("place", F.row_number().over(listed)).filter(F.col("place") <= MOST_HEADS)
+        .filter(F.col("place") <= F.greatest(F.lit(1), F.floor(F.lit(LIST_PAIRS) / F.col("n"))))
+    )
+    met = (
+        (F.col("a.coordinate") == F.col("b.coordinate")) & (F.col("a.value") == F.col("b.value"))
+        & (F.struct("a.typical", "a.node") < F.struct("b.typical", "b.node"))
+        & (_agreement(F.col("a.signature"), F.col("b.signature")) >= matches)
+    )
+    near = posts.alias("a").join(heads.alias("b"), met)
+    return near.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -148,7 +159,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         rows.filter("node is not null").groupBy("node")
         .agg(F.min("text_key").alias("text_key"), F.first("signature").alias("signature")), "near-nodes",
     )
-    pairs = written(candidates(nodes), "near-pairs")
+    pairs = written(candidates(nodes, least_matches(percent)), "near-pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "text_key"), "node")
     sets = written(
         docs.select("text", "text_key").join(needed, "text_key").dropDuplicates(["text_key"])

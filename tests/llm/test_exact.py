@@ -148,9 +148,9 @@ def brute_groups(texts, percent):
     return sets, group
 
 
-@pytest.mark.parametrize("short", [40, 2])
-def test_near_duplicates_equal_all_pairs(spark, folder, empty, monkeypatch, short):
-    monkeypatch.setattr(near_duplicates, "SHORT_LIST", short)
+@pytest.mark.parametrize("pairs", [3_000, 4])
+def test_near_duplicates_equal_all_pairs(spark, folder, empty, monkeypatch, pairs):
+    monkeypatch.setattr(near_duplicates, "LIST_PAIRS", pairs)
     sets, group = brute_groups(TEXTS, 85)
     rows = by_id(near_duplicates.document_near_duplicates(spark, folder))
     for i in range(len(TEXTS)):
