@@ -33,9 +33,9 @@ from layerflow.llm.hashing import mix, ranges, running
 
 RUN = 5
 COORDINATES = 32
-# A posting list's nodes are counted against its most typical ones, as many as give this many
-# pairs, one at least. Lists of up to MOST_HEADS nodes are so counted in all pairs.
-LIST_PAIRS, MOST_HEADS = 3_000, 54
+# A posting list's nodes are counted against its most typical ones: as many as give LIST_PAIRS
+# pairs, but from LEAST_HEADS to MOST_HEADS. Lists of up to 141 nodes are so counted in all pairs.
+LIST_PAIRS, LEAST_HEADS, MOST_HEADS = 20_000, 32, 200
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _IN_WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
@@ -102,7 +102,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _agreement(a: Column, b: Column) -> Column:
     """In how many coordinates two signatures agree."""
-    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same))
+    return sum(((a[i] == b[i]).cast("int") for i in range(1, COORDINATES)), (a[0] == b[0]).cast("int"))
 
 
 def least_matches(percent: int) -> int:
@@ -129,7 +129,7 @@ def candidates(nodes: DataFrame, matches: int) -> DataFrame:
     listed = Window.partitionBy("coordinate", "value").orderBy(F.desc("typical"), F.desc("node"))
     heads = (
         posts.withColumn("place", F.row_number().over(listed)).filter(F.col("place") <= MOST_HEADS)
-        .filter(F.col("place") <= F.greatest(F.lit(1), F.floor(F.lit(LIST_PAIRS) / F.col("n"))))
+        .filter(F.col("place") <= F.greatest(F.lit(LEAST_HEADS), F.floor(F.lit(LIST_PAIRS) / F.col("n"))))
     )
     met = (
         (F.col("a.coordinate") == F.col("b.coordinate")) & (F.col("a.value") == F.col("b.value"))

@@ -148,9 +148,10 @@ def brute_groups(texts, percent):
     return sets, group
 
 
-@pytest.mark.parametrize("pairs", [3_000, 4])
-def test_near_duplicates_equal_all_pairs(spark, folder, empty, monkeypatch, pairs):
-    monkeypatch.setattr(near_duplicates, "LIST_PAIRS", pairs)
+@pytest.mark.parametrize("heads", [32, 1])
+def test_near_duplicates_equal_all_pairs(spark, folder, empty, monkeypatch, heads):
+    monkeypatch.setattr(near_duplicates, "LEAST_HEADS", heads)
+    monkeypatch.setattr(near_duplicates, "LIST_PAIRS", heads * 4)
     sets, group = brute_groups(TEXTS, 85)
     rows = by_id(near_duplicates.document_near_duplicates(spark, folder))
     for i in range(len(TEXTS)):
@@ -158,6 +159,20 @@ def test_near_duplicates_equal_all_pairs(spark, folder, empty, monkeypatch, pair
     assert near_duplicates.document_near_duplicates(spark, empty).count() == 0
 
 
+def test_large_group_of_near_copies_stays_whole(spark):
+    rng = random.Random(8)
+    body = [f"w{i}" for i in range(150)]
+    texts = []
+    for _ in range(400):
+        own = list(body)
+        for at in rng.sample(range(150), rng.randint(1, 8)):
+            own[at] = f"x{rng.randrange(10**9)}"
+        texts.append(" ".join(own))
+    rows = by_id(near_duplicates.group_near_duplicates(docs_table(spark, texts), 85))
+    _, group = brute_groups(texts, 85)
+    assert [rows[i * 2]["component_id"] for i in range(len(texts))] == [g * 2 for g in group]
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = docs_table(spark, TEXTS)
     kept = near_duplicates.keep_one(docs.union(docs), 85)
