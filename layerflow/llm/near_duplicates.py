@@ -34,8 +34,8 @@ from layerflow.llm.hashing import mix, ranges, running
 RUN = 5
 COORDINATES = 32
 # A posting list's nodes are counted against its most typical ones: as many as give LIST_PAIRS
-# pairs, but from LEAST_HEADS to MOST_HEADS. Lists of up to 141 nodes are so counted in all pairs.
-LIST_PAIRS, LEAST_HEADS, MOST_HEADS = 20_000, 32, 200
+# pairs, but from LEAST_HEADS to MOST_HEADS. Lists of up to 200 nodes are so counted in all pairs.
+LIST_PAIRS, LEAST_HEADS, MOST_HEADS = 40_000, 48, 200
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _IN_WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
