@@ -12,7 +12,8 @@ Pairs of enough similarity agree in most coordinates, so:
 
 Members of a long list that differ from its typical nodes in the same way also
 share rarer values and meet in the shorter lists of those. Pairs above the match
-threshold are then confirmed on their full sets.
+threshold are then confirmed on their full sets, those that agree most first; of
+the others, only pairs that no confirmed links connect yet.
 """
 
 from __future__ import annotations
@@ -112,7 +113,7 @@ def least_matches(percent: int) -> int:
 
 
 def candidates(nodes: DataFrame, matches: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of nodes whose signatures agree in at least ``matches`` coordinates."""
+    """Pairs ``a``, ``b`` of nodes whose signatures agree in at least ``matches`` coordinates, with that ``agreement``."""
     values = nodes.select("node", F.posexplode("signature").alias("coordinate", "value"))
     posted = values.groupBy("coordinate", "value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     shared = (
@@ -131,13 +132,24 @@ def candidates(nodes: DataFrame, matches: int) -> DataFrame:
         posts.withColumn("place", F.row_number().over(listed)).filter(F.col("place") <= MOST_HEADS)
         .filter(F.col("place") <= F.greatest(F.lit(LEAST_HEADS), F.floor(F.lit(LIST_PAIRS) / F.col("n"))))
     )
+    agreement = _agreement(F.col("a.signature"), F.col("b.signature"))
     met = (
         (F.col("a.coordinate") == F.col("b.coordinate")) & (F.col("a.value") == F.col("b.value"))
         & (F.struct("a.typical", "a.node") < F.struct("b.typical", "b.node"))
-        & (_agreement(F.col("a.signature"), F.col("b.signature")) >= matches)
+        & (agreement >= matches)
     )
     near = posts.alias("a").join(heads.alias("b"), met)
-    return near.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+    return near.select(
+        F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"), agreement.alias("agreement")
+    ).distinct()
+
+
+def _unconnected(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs whose nodes lie in different components."""
+    return (
+        pairs.join(roots.toDF("a", "root_a"), "a", "left").join(roots.toDF("b", "root_b"), "b", "left")
+        .filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+    )
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -165,12 +177,17 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         docs.select("text", "text_key").join(needed, "text_key").dropDuplicates(["text_key"])
         .mapInArrow(_sets, "node long, runs array<long>"), "near-sets",
     )
-    both = F.size(F.array_intersect("x", "y"))
-    links = (
-        pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-        .filter(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b")
-    )
-    roots = components(links)
+
+    def confirmed(some: DataFrame) -> DataFrame:
+        both = F.size(F.array_intersect("x", "y"))
+        return (
+            some.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+            .filter(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b")
+        )
+
+    likely = 100 * F.col("agreement") >= percent * COORDINATES
+    roots = components(confirmed(pairs.filter(likely)))
+    roots = components(roots.union(confirmed(_unconnected(pairs.filter(~likely), roots))))
     located = rows.drop("signature").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = located.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return located.join(smallest, "root", "left").select(
