@@ -10,10 +10,10 @@ Pairs of enough similarity agree in most coordinates, so:
 * in a short posting list all pairs are counted; in a longer one each node is
   counted against the list's most typical nodes.
 
-Members of a long list that differ from its typical nodes in the same way also
-share rarer values and meet in the shorter lists of those. Pairs above the match
-threshold are then confirmed on their full sets, those that agree most first; of
-the others, only pairs that no confirmed links connect yet.
+Pairs above the match threshold are confirmed on their full sets: first each
+node's best two partners, then the pairs that no confirmed links connect yet. A
+large group of near copies is one component by then, so the pairs that long lists
+still owe, those between different components, are few and are all counted.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ COORDINATES = 32
 # A posting list's nodes are counted against its most typical ones: as many as give LIST_PAIRS
 # pairs, but from LEAST_HEADS to MOST_HEADS. Lists of up to 200 nodes are so counted in all pairs.
 LIST_PAIRS, LEAST_HEADS, MOST_HEADS = 40_000, 48, 200
+# Nodes of a long list that one task compares with the nodes outside the list's largest component.
+BLOCK = 2_000
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _IN_WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
@@ -112,8 +114,8 @@ def least_matches(percent: int) -> int:
     return max(1, math.floor(COORDINATES * share - 4 * math.sqrt(COORDINATES * share * (1 - share))))
 
 
-def candidates(nodes: DataFrame, matches: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of nodes whose signatures agree in at least ``matches`` coordinates, with that ``agreement``."""
+def postings(nodes: DataFrame, matches: int) -> DataFrame:
+    """The prefix of each node's shared coordinate values, rarest first, each with its count ``n`` of nodes."""
     values = nodes.select("node", F.posexplode("signature").alias("coordinate", "value"))
     posted = values.groupBy("coordinate", "value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     shared = (
@@ -121,12 +123,20 @@ def candidates(nodes: DataFrame, matches: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("n", "coordinate", "value"))).alias("shared"), F.sum("n").alias("typical"))
         .filter(F.size("shared") >= matches)
     )
-    posts = written(
+    return (
         nodes.select("node", "signature").join(shared, "node")
         .select("node", "signature", "typical", F.explode(F.slice("shared", F.lit(1), F.size("shared") - (matches - 1))).alias("p"))
-        .select("node", "signature", "typical", "p.*"),
-        "near-posts",
+        .select("node", "signature", "typical", "p.*")
     )
+
+
+def candidates(posts: DataFrame, matches: int) -> DataFrame:
+    """Pairs of nodes that a posting list brings together and that agree in at least ``matches`` coordinates.
+
+    ``b`` is the node with more common values, ``typical`` their count. Lists of more
+    than ``MOST_HEADS`` nodes give only pairs with their most typical nodes;
+    ``across`` gives the others.
+    """
     listed = Window.partitionBy("coordinate", "value").orderBy(F.desc("typical"), F.desc("node"))
     heads = (
         posts.withColumn("place", F.row_number().over(listed)).filter(F.col("place") <= MOST_HEADS)
@@ -140,10 +150,47 @@ def candidates(nodes: DataFrame, matches: int) -> DataFrame:
     )
     near = posts.alias("a").join(heads.alias("b"), met)
     return near.select(
-        F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"), agreement.alias("agreement")
+        F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("b.typical").alias("typical"), agreement.alias("agreement")
     ).distinct()
 
 
+def across(posts: DataFrame, roots: DataFrame, matches: int) -> DataFrame:
+    """All pairs ``a``, ``b`` of long posting lists that agree often enough and lie in different components.
+
+    Of two such nodes at least one is outside the list's largest component, so only
+    those nodes meet the whole list, which is dealt into blocks.
+    """
+    place = ["coordinate", "value"]
+    long = (
+        posts.filter(F.col("n") > MOST_HEADS).join(roots, "node", "left")
+        .select("node", "signature", *place, F.coalesce("root", "node").alias("root"))
+    )
+    largest = (
+        long.groupBy(*place, "root").count().groupBy(*place)
+        .agg(F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("size")).filter("main.count < size")
+        .select(*place, F.col("main.root").alias("main"), F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+    )
+    mixed = long.join(largest, place)
+    dealt = mixed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    others = mixed.filter("root != main").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in (*place, "block")]
+    apart = (F.col("b.root") == F.col("b.main")) | (F.col("a.node") < F.col("b.node"))
+    agreed = _agreement(F.col("a.signature"), F.col("b.signature")) >= matches
+    pairs = others.alias("a").join(dealt.alias("b"), [*met, F.col("a.root") != F.col("b.root"), apart, agreed])
+    return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+
+
+def _best(pairs: DataFrame) -> DataFrame:
+    """Each node's partner of most agreement and, among those that agree about as much as links do, its most typical one."""
+    return (
+        pairs.groupBy("a").agg(
+            F.max(F.struct("agreement", "typical", "b"))["b"].alias("nearest"),
+            F.max(F.when(F.col("likely"), F.struct("typical", "b")))["b"].alias("hub"),
+        )
+        .select("a", F.explode(F.array_distinct(F.array("nearest", F.coalesce("hub", "nearest")))).alias("b"))
+    )
+
+
 def _unconnected(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     """The pairs whose nodes lie in different components."""
     return (
@@ -171,8 +218,11 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         rows.filter("node is not null").groupBy("node")
         .agg(F.min("text_key").alias("text_key"), F.first("signature").alias("signature")), "near-nodes",
     )
-    pairs = written(candidates(nodes, least_matches(percent)), "near-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "text_key"), "node")
+    matches = least_matches(percent)
+    posts = written(postings(nodes, matches), "near-posts")
+    pairs = written(candidates(posts, matches), "near-pairs")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(posts.filter(F.col("n") > MOST_HEADS).select("node"))
+    needed = paired.distinct().join(nodes.select("node", "text_key"), "node")
     sets = written(
         docs.select("text", "text_key").join(needed, "text_key").dropDuplicates(["text_key"])
         .mapInArrow(_sets, "node long, runs array<long>"), "near-sets",
@@ -186,8 +236,9 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         )
 
     likely = 100 * F.col("agreement") >= percent * COORDINATES
-    roots = components(confirmed(pairs.filter(likely)))
-    roots = components(roots.union(confirmed(_unconnected(pairs.filter(~likely), roots))))
+    roots = components(confirmed(_best(pairs.withColumn("likely", likely))))
+    roots = components(roots.union(confirmed(_unconnected(pairs, roots))))
+    roots = components(roots.union(confirmed(across(posts, roots, matches))))
     located = rows.drop("signature").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = located.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return located.join(smallest, "root", "left").select(

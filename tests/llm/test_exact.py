@@ -148,10 +148,16 @@ def brute_groups(texts, percent):
     return sets, group
 
 
+def few_typical_nodes(monkeypatch, heads):
+    """Let lists of more than this many nodes count as long."""
+    for name in ("LEAST_HEADS", "LIST_PAIRS", "MOST_HEADS"):
+        monkeypatch.setattr(near_duplicates, name, heads)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+
+
 @pytest.mark.parametrize("heads", [32, 1])
 def test_near_duplicates_equal_all_pairs(spark, folder, empty, monkeypatch, heads):
-    monkeypatch.setattr(near_duplicates, "LEAST_HEADS", heads)
-    monkeypatch.setattr(near_duplicates, "LIST_PAIRS", heads * 4)
+    few_typical_nodes(monkeypatch, heads)
     sets, group = brute_groups(TEXTS, 85)
     rows = by_id(near_duplicates.document_near_duplicates(spark, folder))
     for i in range(len(TEXTS)):
@@ -159,7 +165,10 @@ def test_near_duplicates_equal_all_pairs(spark, folder, empty, monkeypatch, head
     assert near_duplicates.document_near_duplicates(spark, empty).count() == 0
 
 
-def test_large_group_of_near_copies_stays_whole(spark):
+@pytest.mark.parametrize("heads", [None, 2])
+def test_large_group_of_near_copies_stays_whole(spark, monkeypatch, heads):
+    if heads:
+        few_typical_nodes(monkeypatch, heads)
     rng = random.Random(8)
     body = [f"w{i}" for i in range(150)]
     texts = []
