@@ -199,7 +199,7 @@ def _unconnected(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     )
 
 
-def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, percent: int = 80, exhaustive: bool = True) -> DataFrame:
     """Link texts whose sets of five-word runs overlap by ``percent`` or more of their union.
 
     ``docs`` has ``doc_id`` and ``text``. Words are compared with A to Z in lower
@@ -209,6 +209,11 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     a number for the group, null for texts without words. A text without
     words links with nothing; repeated rows and equal sets are linked; a null id
     counts as missing unless the whole group has no other.
+
+    ``exhaustive`` also compares what long posting lists leave in different
+    components. Without it, a link is missed if it avoids the typical nodes of
+    every long list and all shorter lists; with it, thousands of texts that are
+    alike but below ``percent`` take much longer.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     rows = written(
@@ -229,16 +234,18 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
 
     def confirmed(some: DataFrame) -> DataFrame:
-        both = F.size(F.array_intersect("x", "y"))
+        x, y = F.size("x"), F.size("y")
+        enough = (100 + percent) * F.size(F.array_intersect("x", "y")) >= percent * (x + y)
         return (
             some.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-            .filter(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b")
+            .filter(F.when(100 * F.least(x, y) >= percent * F.greatest(x, y), enough)).select("a", "b")
         )
 
     likely = 100 * F.col("agreement") >= percent * COORDINATES
     roots = components(confirmed(_best(pairs.withColumn("likely", likely))))
     roots = components(roots.union(confirmed(_unconnected(pairs, roots))))
-    roots = components(roots.union(confirmed(across(posts, roots, matches))))
+    if exhaustive:
+        roots = components(roots.union(confirmed(across(posts, roots, matches))))
     located = rows.drop("signature").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = located.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return located.join(smallest, "root", "left").select(
@@ -247,12 +254,13 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
 
 
-def keep_one(docs: DataFrame, percent: int = 80) -> DataFrame:
+def keep_one(docs: DataFrame, percent: int = 80, exhaustive: bool = False) -> DataFrame:
     """One row of each group of near duplicates, the one with the smallest id, with all its columns.
 
-    Texts without words all stay; only repeated rows of them go.
+    Texts without words all stay; only repeated rows of them go. ``exhaustive`` is
+    that of ``group_near_duplicates``.
     """
-    found = group_near_duplicates(docs, percent)
+    found = group_near_duplicates(docs, percent, exhaustive)
     alone = F.col("near_group").isNull()
     first = (
         found.groupBy("near_group", F.when(alone, F.col("doc_id")), F.when(alone, F.col("text_key")))
