@@ -190,6 +190,21 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({g * 2 for g in group})
 
 
+def test_near_copies_that_meet_only_in_long_lists_leave_one(spark, monkeypatch):
+    few_typical_nodes(monkeypatch, 1)
+    rng = random.Random(12)
+    chosen = []
+    while len(chosen) < 240:
+        own = [rng.randrange(3) for _ in range(14)]
+        if all(sum(a != b for a, b in zip(own, other, strict=True)) > 2 for other in chosen):
+            chosen += [own, [(own[0] + 1) % 3, *own[1:]]]
+    texts = [" ".join(f"s{k}v{v}w{i}" for k, v in enumerate(own) for i in range(40)) for own in chosen]
+    _, group = brute_groups(texts, 80)
+    assert len(set(group)) == 120
+    kept = near_duplicates.keep_one(docs_table(spark, texts))
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted({g * 2 for g in group})
+
+
 def test_quality_counts_and_verdicts(spark, folder, empty):
     junk = docs_table(spark, [" ".join(f"w{i}***" for i in range(90)), " ".join(f"word{i}" for i in range(90)), None])
     assert [r["kept"] for r in quality.judge(junk).orderBy("doc_id").collect()] == [False, True, False]
