@@ -1,6 +1,7 @@
 """Secret scan: candidates by pattern, false positives removed by a random forest.
 
-Candidates are long runs of key characters and quoted values. Length, changes
+Candidates are the whole values assigned to telling names, quoted values and long
+runs of key characters. Length, changes
 between kinds of characters, coverage by common words, being part of a path, and
 the words around decide which are secrets. The forest is trained from labelled
 findings and then applied as one SQL expression, next to the text it judges.
@@ -18,13 +19,27 @@ from pyspark.sql import functions as F
 
 from layerflow.llm.common import documents, written
 
-CANDIDATE = r"""(?<![\w+/=-])[\w+/=-]{16,}+|(?<=["'])[^\s"']{8,64}(?=["'])"""
+# A telling name and what assigns to it, up to the value. Bounded, so that it can stand in a lookbehind.
+_ASSIGNING = (
+    r"""(?i:token|secret|passw\w{0,12}|pwd|key|credentials?|auth\w{0,12})["']?\s{0,8}(?:=>|:=|=|:)"""
+    r"""(?:\s{0,8}["']|[ \t]{0,8})"""
+)
+# Unquoted values end at a blank, a quote, closing marks before those, or where the next name=value begins.
+_CLOSING = r"""(?![&,;.:)\]}>]*+(?:[\s"']|$))"""
+_UNQUOTED = rf"""(?![=>])(?:[^\s"'&,;.:)\]}}>]|(?![&,;][\w.-]{{1,40}}=){_CLOSING}[&,;.:)\]}}>])++"""
+CANDIDATE = "|".join([
+    rf"""(?<![^\s=:>"'])(?<=[=:>]\s{{0,8}}["']?)(?<={_ASSIGNING})(?:(?<=")[^"\r\n]++(?=")|(?<=')[^'\r\n]++(?=')|{_UNQUOTED})""",
+    r"""(?<=["'])[^\s"']{8,}+(?=["'])""",
+    r"""(?<![\w+/-])[\w+/-]{16,}+(?:={1,2}(?![\w+/="'-]))?""",
+])
 PLACEHOLDER = "[SECRET]"
 AROUND = 40
+# Shorter secrets are replaced only where they stand alone, not inside other words.
+SHORT = 8
 # Names that announce a secret, and words that tell of examples and checksums.
 NAMED = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth)"
 HARMLESS = r"(?i)(example|sample|dummy|placeholder|changeme|your[_-]|sha\d|md5|digest|checksum|commit|uuid)"
-ASSIGNED = r"""(?i)(token|secret|passw\w*|pwd|key|credentials?|auth\w*)["']?\s*(=|:|=>|:=)\s*["']?$"""
+ASSIGNED = f"{_ASSIGNING}$"
 
 # The forest and the common words are learned from about this many texts, whatever the table's size.
 SAMPLE_TEXTS = 20_000
@@ -63,9 +78,14 @@ def findings(text: Column, words: list[str]) -> Column:
 
 
 def weak_labels(finding: Column) -> Column:
-    """Label findings where nobody has: secrets are assigned to a telling name and are no words or examples."""
+    """Label findings where nobody has: secrets are assigned to a telling name and are no words or examples.
+
+    Short values must mix letters with other characters, as plain numbers are
+    mostly counts and years; below four characters they are variables.
+    """
     real = (finding["assigned"] == 1) & (finding["harmless"] == 0) & (finding["common"] < 0.4) & (finding["digits"] > 0.05)
-    return real.cast("double")
+    long_enough = (finding["length"] >= SHORT) | ((finding["length"] >= 4) & (finding["changes"] > 0))
+    return (real & long_enough).cast("double")
 
 
 def train_forest(labelled: DataFrame, trees: int = 15, depth: int = 5) -> Callable[[Column], Column]:
@@ -127,9 +147,15 @@ def scan(docs: DataFrame, words: list[str], forest: Callable[[Column], Column])
 
 
 def without_secrets(text: Column, secrets: Column) -> Column:
-    """The text with every occurrence of its secrets replaced by ``[SECRET]``, longest secret first."""
+    """The text with its secrets replaced by ``[SECRET]`` wherever they occur, longest secret first."""
     ordered = F.reverse(F.array_sort(F.transform(secrets, lambda s: F.struct(F.length(s).alias("n"), s.alias("s")))))
-    return F.aggregate(ordered, text, lambda t, s: F.replace(t, s["s"], F.lit(PLACEHOLDER)))
+
+    def replaced(t: Column, s: Column) -> Column:
+        literal = F.regexp_replace(s["s"], r"([^\p{L}\p{N}\s])", r"\\$1")
+        alone = F.regexp_replace(t, F.concat(F.lit(r"(?<!\w)"), literal, F.lit(r"(?!\w)")), F.lit(PLACEHOLDER))
+        return F.when(s["n"] < SHORT, alone).otherwise(F.replace(t, s["s"], F.lit(PLACEHOLDER)))
+
+    return F.aggregate(ordered, text, replaced)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,25 @@ def test_forest_tells_secrets_from_false_positives_on_held_out_findings(spark):
     assert [r["secrets"] for r in clean[-2:]] == [[], []]
 
 
+def test_assigned_values_are_whole_candidates(spark):
+    # Made-up values, none of them a real credential.
+    run, dotted = "0123456789abcdef" * 3, "ab12cd34.ef56-gh78_ij90.kl12mn34op56qr78"
+    cases = {
+        f"DB_TOKEN={run}\nX=1": run, f"token={run}": run, f"AWS_SECRET_ACCESS_KEY={run}==": f"{run}==",
+        f'token = "{dotted}"': dotted, f"token: {dotted}.": dotted, f"secret='{run * 3}'": run * 3,
+        f"https://host/?api_key={run}&page=2": run, "password=p4ss;w@rd=1! ok": "p4ss;w@rd=1!", "pwd='ab 12 cd'": "ab 12 cd",
+        "password=x7k2": "x7k2", "TOKEN=\nNEXT=ab12cd34": None,
+    }
+    docs = docs_table(spark, list(cases))
+    found = docs.select("text", F.explode(secrets.findings(F.col("text"), [])).alias("f")).select("text", "f.*").filter("assigned = 1")
+    values = {}
+    for row in found.collect():
+        values.setdefault(row["text"], []).append(row["value"])
+    assert values == {text: [value] for text, value in cases.items() if value}
+    short = docs.limit(1).select(secrets.without_secrets(F.lit("x7.k x7.kk x7ak"), F.array(F.lit("x7.k"))))
+    assert short.first()[0] == "[SECRET] x7.kk x7ak"
+
+
 def test_nothing_to_learn_from(spark):
     docs = docs_table(spark, ["no candidates here", None])
     assert [r["n_candidates"] for r in secrets.scan(docs, *secrets.learn(docs)).collect()] == [0, 0]
