@@ -34,6 +34,8 @@ CANDIDATE = "|".join([
 ])
 PLACEHOLDER = "[SECRET]"
 AROUND = 40
+# So many candidates and the text between them always fill the surroundings.
+NEIGHBOURS = 10
 # Shorter secrets are replaced only where they stand alone, not inside other words.
 SHORT = 8
 # Names that announce a secret, and words that tell of examples and checksums.
@@ -53,17 +55,47 @@ def common_words(texts: DataFrame) -> list[str]:
     return [r["word"] for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(COMMON_WORDS).collect()]
 
 
+def _occurrences(text: Column) -> Column:
+    """All candidates of a text in order, each with the ``AROUND`` characters before and after it.
+
+    The surroundings are put together from the pieces between candidates, so a
+    text with many candidates is not searched again for each.
+    """
+    def first(s: Column) -> Column:
+        return F.left(s, F.lit(AROUND))
+
+    def last(s: Column) -> Column:
+        return F.right(s, F.lit(AROUND))
+
+    def placed(t: Column) -> Column:
+        values, between = t["values"], t["between"]
+        ends = F.transform(values, lambda v, i: F.concat(last(between[i]), last(v)))
+        starts = F.transform(values, lambda v, i: F.concat(first(v), first(between[i + 1])))
+        return F.struct(values.alias("values"), between.alias("between"), ends.alias("ends"), starts.alias("starts"))
+
+    def surrounded(t: Column) -> Column:
+        def one(v: Column, i: Column) -> Column:
+            earlier = F.slice(t["ends"], F.greatest(i - NEIGHBOURS + 1, F.lit(1)), F.least(i, F.lit(NEIGHBOURS)))
+            later = F.slice(t["starts"], i + 2, F.lit(NEIGHBOURS))
+            before = last(F.concat(F.array_join(earlier, ""), last(t["between"][i])))
+            after = first(F.concat(first(t["between"][i + 1]), F.array_join(later, "")))
+            return F.struct(v.alias("value"), before.alias("before"), after.alias("after"))
+
+        return F.transform(t["values"], one)
+
+    parts = F.struct(F.regexp_extract_all(text, F.lit(CANDIDATE), 0).alias("values"), F.split(text, CANDIDATE, -1).alias("between"))
+    return F.transform(F.transform(F.array(parts), placed), surrounded)[0]
+
+
 def findings(text: Column, words: list[str]) -> Column:
-    """The different candidates of a text with what surrounds them and their features; null text has none."""
+    """Every occurrence of a candidate in a text, with features of the value and its surroundings; null text has none."""
     known = "|".join(sorted(words, key=len, reverse=True)) or "(?!)"
 
     def share(value: Column, pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern)) / F.length(value)
 
-    def described(value: Column) -> Column:
-        at = F.instr(text, value)
-        before = F.substring(text, F.greatest(at - AROUND, F.lit(1)), F.least(at - 1, F.lit(AROUND)))
-        after = F.substring(text, at + F.length(value), F.lit(AROUND))
+    def described(o: Column) -> Column:
+        value, before, after = o["value"], o["before"], o["after"]
         near = F.concat(before, F.lit(" "), after)
         features = [
             F.length(value), share(value, "[0-9]"), share(value, r"\p{Lu}"),
@@ -73,8 +105,7 @@ def findings(text: Column, words: list[str]) -> Column:
         ]
         return F.struct(value.alias("value"), *[f.cast("double").alias(n) for n, f in zip(FEATURES, features, strict=True)])
 
-    found = F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), 0))
-    return F.coalesce(F.transform(found, described), F.array())
+    return F.coalesce(F.transform(_occurrences(text), described), F.array())
 
 
 def weak_labels(finding: Column) -> Column:
@@ -135,15 +166,15 @@ def learn(docs: DataFrame) -> tuple[list[str], Callable[[Column], Column]]:
 
 
 def scan(docs: DataFrame, words: list[str], forest: Callable[[Column], Column]) -> DataFrame:
-    """Add ``n_candidates`` and ``secrets``, the different candidates that most trees take for secrets.
+    """Add ``n_candidates``, how many different candidates a text has, and ``secrets``, those taken for secrets.
 
-    Null and empty texts have none. All rows and columns stay, but for older
+    A candidate is a secret if most trees say so at any of its occurrences. Null and empty texts have none. All rows and columns stay, but for older
     columns under the two new names.
     """
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("n_candidates", "secrets")]
     found = docs.select(*kept, F.array(findings(F.col("text"), words)).alias("_found"))
-    secret = F.transform(F.filter(F.col("_found")[0], lambda f: forest(f) > 0.5), lambda f: f["value"])
-    return found.select(*kept, F.size(F.col("_found")[0]).alias("n_candidates"), secret.alias("secrets"))
+    secret = F.array_distinct(F.transform(F.filter(F.col("_found")[0], lambda f: forest(f) > 0.5), lambda f: f["value"]))
+    return found.select(*kept, F.size(F.array_distinct(F.col("_found")[0]["value"])).alias("n_candidates"), secret.alias("secrets"))
 
 
 def without_secrets(text: Column, secrets: Column) -> Column:

@@ -81,6 +81,28 @@ def test_assigned_values_are_whole_candidates(spark):
     assert short.first()[0] == "[SECRET] x7.kk x7ak"
 
 
+def test_any_occurrence_can_give_a_secret_away(spark):
+    # Made-up values, none of them a real credential.
+    words, forest = secrets.learn(docs_table(spark, [t for t, _, _ in made_up_findings(1)]))
+    value, other = "0123456789abcdef0123456789abcdef01234567", "fedcba9876543210fedcba9876543210fedcba98"
+    filler = "and so on " * 10
+    text = f'commit sha1 {value} was fine {filler} set token = "{value}" here {filler} commit sha1 {other} was fine'
+    row = secrets.scan(docs_table(spark, [text]), words, forest).first()
+    assert (row["n_candidates"], row["secrets"]) == (2, [value])
+
+
+def test_surroundings_are_those_of_each_occurrence(spark):
+    text = "key=a1 key=b2 " * 12 + "é😀 'quoted-value' " + "x" * 20 + " end " + "y" * 50 + "/" + "z" * 30
+    rows = docs_table(spark, [text]).select(F.inline(secrets._occurrences(F.col("text")))).collect()
+    at = 0
+    for row in rows:
+        at = text.index(row["value"], at)
+        stop = at + len(row["value"])
+        assert (row["before"], row["after"]) == (text[max(at - 40, 0) : at], text[stop : stop + 40])
+        at = stop
+    assert len(rows) == 27
+
+
 def test_nothing_to_learn_from(spark):
     docs = docs_table(spark, ["no candidates here", None])
     assert [r["n_candidates"] for r in secrets.scan(docs, *secrets.learn(docs)).collect()] == [0, 0]
