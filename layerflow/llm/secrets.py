@@ -43,8 +43,8 @@ NAMED = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|credenti
 HARMLESS = r"(?i)(example|sample|dummy|placeholder|changeme|your[_-]|sha\d|md5|digest|checksum|commit|uuid)"
 ASSIGNED = f"{_ASSIGNING}$"
 
-# The forest and the common words are learned from about this many texts, whatever the table's size.
-SAMPLE_TEXTS = 20_000
+# The forest is learned from about this many findings of each label, whatever the table's size.
+SAMPLE_FINDINGS = 20_000
 COMMON_WORDS = 300
 FEATURES = ("length", "digits", "capitals", "changes", "vowels", "common", "in_path", "named", "harmless", "assigned")
 
@@ -122,13 +122,15 @@ def weak_labels(finding: Column) -> Column:
 def train_forest(labelled: DataFrame, trees: int = 15, depth: int = 5) -> Callable[[Column], Column]:
     """Fit a random forest to findings with a ``label`` of 0 or 1; returns the share of trees that say secret.
 
-    With one kind of label only, the result is that label for every finding.
+    Both labels weigh the same in all, however rare one is. With one kind of label
+    only, the result is that label for every finding.
     """
-    kinds = [r["label"] for r in labelled.select("label").distinct().limit(2).collect()]
-    if len(kinds) < 2:
-        return lambda finding: F.lit(kinds[0] if kinds else 0.0)
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled)
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=3).fit(vectors)
+    sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    if len(sizes) < 2:
+        return lambda finding: F.lit(next(iter(sizes), 0.0))
+    weight = F.when(F.col("label") == 1, max(sizes.values()) / sizes[1.0]).otherwise(max(sizes.values()) / sizes[0.0])
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled.withColumn("weight", weight))
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, weightCol="weight", seed=3).fit(vectors)
     grown = [_as_rules(tree.toDebugString) for tree in forest.trees]
 
     def vote(finding: Column) -> Column:
@@ -157,12 +159,17 @@ def _as_rules(described: str) -> Callable[[Column], Column]:
 
 
 def learn(docs: DataFrame) -> tuple[list[str], Callable[[Column], Column]]:
-    """Common words and a forest from a sample of a table, with weak labels."""
-    rows = docs.count()
-    sample = written(docs.select("text").sample(min(1.0, SAMPLE_TEXTS / max(rows, 1)), seed=9), "secret-sample")
-    words = common_words(sample)
-    found = written(sample.select(F.explode(findings(F.col("text"), words)).alias("f")).select("f.*", weak_labels(F.col("f")).alias("label")), "secret-findings")
-    return words, train_forest(found)
+    """Common words of a table and a forest from its findings, with weak labels.
+
+    All texts are searched, so that rare secrets are learned too; of each label a
+    bounded sample trains the forest.
+    """
+    words = common_words(docs)
+    found = docs.select(F.explode(findings(F.col("text"), words)).alias("f"))
+    labelled = written(found.select(*[F.col("f")[n].alias(n) for n in FEATURES], weak_labels(F.col("f")).alias("label")), "secret-findings")
+    sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    shares = {label: min(1.0, SAMPLE_FINDINGS / n) for label, n in sizes.items()}
+    return words, train_forest(written(labelled.sampleBy("label", shares, seed=9), "secret-sample"))
 
 
 def scan(docs: DataFrame, words: list[str], forest: Callable[[Column], Column]) -> DataFrame:

@@ -103,6 +103,16 @@ def test_surroundings_are_those_of_each_occurrence(spark):
     assert len(rows) == 27
 
 
+def test_rare_secrets_are_learned_from_large_tables(spark):
+    # Made-up values, none of them a real credential.
+    value = "0123456789abcdef0123456789abcdef01234567"
+    texts = F.when(F.col("id") == 77_777, f'set token = "{value}" here').otherwise(
+        F.concat(F.lit("commit sha1 "), F.sha1(F.col("id").cast("string").cast("binary")), F.lit(" was fine")))
+    docs = spark.range(0, 100_000, 1, 4).select(F.col("id").alias("doc_id"), texts.alias("text"))
+    found = secrets.scan(docs, *secrets.learn(docs)).filter(F.size("secrets") > 0).collect()
+    assert [(r["doc_id"], r["secrets"]) for r in found] == [(77_777, [value])]
+
+
 def test_nothing_to_learn_from(spark):
     docs = docs_table(spark, ["no candidates here", None])
     assert [r["n_candidates"] for r in secrets.scan(docs, *secrets.learn(docs)).collect()] == [0, 0]
