@@ -251,3 +251,22 @@ def test_every_speaker_gets_a_view_with_only_own_turns_trained(spark):
         "<|im_start|>assistant\n<| im_end|>hi<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
     )
     assert [ann["text"][m["start"] : m["stop"]] for m in ann["mask"]] == ["<| im_end|>hi<|im_end|>", "<|im_end|>"]
+
+
+def test_long_dialogues_come_whole_for_every_speaker(spark):
+    # Made-up chat turns: a long dialogue with a mostly silent speaker, and one without an id or usable turn numbers.
+    long = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi"), *((1, i, "bob", f"t{i:04}") for i in range(2, 600))]
+    loose = [(None, 0, "cat" if i % 2 else "dog", f"t{i % 500:04}") for i in range(1000)]
+    turns = spark.createDataFrame(long + loose, "conv_id long, turn long, role string, text string").repartition(5)
+    views = {(r["conv_id"], r["perspective"], r["part"]): r for r in chat.rotate_perspectives(turns).collect()}
+    assert set(views) == {(1, n, p) for n in ("ann", "bob") for p in range(3)} | {(None, n, p) for n in ("cat", "dog") for p in range(4)}
+    assert [views[1, "ann", p]["n_turns"] for p in range(3)] == [256, 256, 88]
+    assert [views[None, "cat", p]["n_turns"] for p in range(4)] == [256, 256, 256, 232]
+    opening = "<|im_start|>system\nbe kind<|im_end|>\n"
+    assert all(views[1, n, p]["text"].count(opening) == 1 and views[1, n, p]["text"].startswith(opening) for n in ("ann", "bob") for p in range(3))
+    said = "".join(views[1, "ann", p]["text"] for p in range(3))
+    assert re.findall(r"t\d{4}", said) == [t for _, _, _, t in long[2:]]
+    said = "".join(views[None, "cat", p]["text"] for p in range(4))
+    assert re.findall(r"t\d{4}", said) == [t for _, _, _, t in sorted(loose, key=lambda r: r[2:])]
+    last = views[1, "bob", 2]
+    assert [last["text"][m["start"] : m["stop"]] for m in last["mask"]] == [f"t{i:04}<|im_end|>" for i in range(512, 600)]
