@@ -24,8 +24,9 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from layerflow.llm.common import documents, whole_text
 
 SPACE = "▁"
-# Limits of the caches in a worker; each starts afresh when it is full.
-CACHE_WORDS, CACHE_PAIRS = 1_200_000, 1_000_000
+# Limits of the caches in a worker, of about 50 MB together; each starts afresh when it is full.
+# Words longer than LONG_WORD are rare and encoded anew each time.
+CACHE_WORDS, CACHE_PAIRS, LONG_WORD = 200_000, 200_000, 40
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -137,17 +138,21 @@ class PieceCodec:
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian 32-bit integers, without begin and end."""
         words = self.words.findall(self.library.normalize(text))
-        known = self.known
         try:
-            return b"".join(map(known.__getitem__, words))
+            return b"".join(map(self.known.__getitem__, words))
         except KeyError:
-            pass
-        if len(known) >= CACHE_WORDS:
-            known = self.known = {}
-        for w in words:
-            if w not in known:
-                known[w] = self.word(w)
-        return b"".join(map(known.__getitem__, words))
+            return b"".join(map(self.remembered, words))
+
+    def remembered(self, word: str) -> bytes:
+        """Ids of one word, kept for the next time."""
+        ids = self.known.get(word)
+        if ids is None:
+            ids = self.word(word)
+            if len(word) <= LONG_WORD:
+                if len(self.known) >= CACHE_WORDS:
+                    self.known = {}
+                self.known[word] = ids
+        return ids
 
     def decode(self, ids: bytes) -> str:
         """The text of ids; begin and end ids are silent, broken characters become U+FFFD."""
@@ -163,15 +168,18 @@ def shared_codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
-def with_pieces(docs: DataFrame, model: bytes, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
-    """Add each text's piece ids, begin and end included, and the text they decode to.
+def with_pieces(docs: DataFrame, model: bytes, ids: str = "ids", decoded: str | None = "decoded") -> DataFrame:
+    """Replace each text by its piece ids, begin and end included, and the text they decode to.
 
     Ids are little-endian 32-bit integers in one binary column. Null text counts
-    as empty and gives begin and end alone. All columns stay, but for older ones
-    under the two new names; whole texts are encoded, however long.
+    as empty and gives begin and end alone. The other columns stay, but for older
+    ones under the two new names; whole texts are encoded, however long. Without
+    a name for it, the decoded text is left out.
     """
-    kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in (ids, decoded)])
-    schema = StructType(kept.schema.fields + [StructField(ids, BinaryType()), StructField(decoded, StringType())])
+    kept = [c for c in docs.columns if c not in ("text", ids, decoded)]
+    fields = [StructField(ids, BinaryType())] + ([StructField(decoded, StringType())] if decoded is not None else [])
+    docs = docs.select(*[F.col(f"`{c}`") for c in kept], "text")
+    schema = StructType(docs.schema.fields[:-1] + fields)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = shared_codec(model)
@@ -180,12 +188,12 @@ def with_pieces(docs: DataFrame, model: bytes, ids: str = "ids", decoded: str =
             for i in range(0, batch.num_rows, 256):
                 some = batch.slice(i, 256)
                 coded = [begin + codec.encode(t or "") + end for t in some.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [*some.columns, pa.array(coded, pa.binary()), pa.array(map(codec.decode, coded), pa.string())],
-                    [*some.schema.names, ids, decoded],
-                )
+                new = [pa.array(coded, pa.binary())]
+                if decoded is not None:
+                    new.append(pa.array(map(codec.decode, coded), pa.string()))
+                yield pa.RecordBatch.from_arrays([*some.columns[:-1], *new], schema.names)
 
-    return kept.mapInArrow(encode, schema)
+    return docs.mapInArrow(encode, schema)
 
 
 def model_bytes(tokenizer_dir: str | None = None) -> bytes:
