@@ -13,21 +13,30 @@ from layerflow.llm import mixing, near_duplicates, pieces, quality, secrets
 from layerflow.llm.common import written
 
 
+def set_apart(docs: DataFrame) -> DataFrame:
+    """Documents with all their columns in one, so that no name clashes with those that an operator adds."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that a quality rule rejects."""
-    return quality.judge(docs).filter("kept").select(*docs.columns)
+    """Drop documents that a quality rule rejects; null and empty texts are among them. Repeated rows stay or go together."""
+    return quality.judge(set_apart(docs)).filter("kept").select("document.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
-    return near_duplicates.keep_one(docs)
+    """Keep one document of each group of near duplicates, the one with the smallest id.
+
+    Of repeated rows one stays; texts without words are no duplicates of each other.
+    """
+    return near_duplicates.keep_one(set_apart(docs)).select("document.*")
 
 
 def secrets_out(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace secrets inside texts; every document stays."""
-    found = secrets.scan(docs, *secrets.learn(docs))
-    clean = secrets.without_secrets(F.col("text"), F.col("secrets"))
-    return found.withColumn("text", clean).select(*docs.columns)
+    """Replace secrets inside texts; every row stays, and null texts stay null."""
+    apart = set_apart(docs)
+    found = secrets.scan(apart, *secrets.learn(apart))
+    clean = secrets.without_secrets(F.col("text"), F.col("secrets")).alias("text")
+    return found.select(*[clean if c == "text" else F.col(f"document.`{c}`") for c in docs.columns])
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,8 +45,8 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode texts to piece ids, little-endian 32-bit integers with begin and end."""
-    coded = pieces.with_pieces(docs, pieces.model_bytes())
+    """Encode texts to piece ids, little-endian 32-bit integers with begin and end; null texts count as empty."""
+    coded = pieces.with_pieces(docs.select("doc_id", "source", "text"), pieces.model_bytes(), decoded=None)
     return coded.select("doc_id", "source", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 
