@@ -24,9 +24,9 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from layerflow.llm.common import documents, whole_text
 
 SPACE = "▁"
-# Limits of the caches in a worker, of about 50 MB together; each starts afresh when it is full.
+# Limits of the caches in a worker, of about 120 MB together; each starts afresh when it is full.
 # Words longer than LONG_WORD are rare and encoded anew each time.
-CACHE_WORDS, CACHE_PAIRS, LONG_WORD = 200_000, 200_000, 40
+CACHE_WORDS, CACHE_PAIRS, LONG_WORD = 500_000, 300_000, 40
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -65,6 +65,7 @@ class PieceCodec:
         # Pieces that their own characters merge to, the only ones an encoding can hold.
         self.whole = {p for p in self.ids if self.merged(p) == [p]}
         self.texts = {self.ids[p]: p for p in self.whole}
+        self.size = [len(self.texts.get(i, "")) for i in range(sp.get_piece_size())]
         for i, piece in self.texts.items():
             self.matcher.add_word(piece, i)
         self.matcher.make_automaton()
@@ -104,28 +105,36 @@ class PieceCodec:
 
     def retraced(self, text: str) -> list[int]:
         """The same by stepping back to shorter pieces wherever the longest ones don't hold."""
+        size, pairs, hold = self.size, self.pairs, self.hold
         fits: list[list[int]] = [[] for _ in text]
         for last, i in self.matcher.iter(text):
-            fits[last + 1 - len(self.texts[i])].append(i)
+            fits[last + 1 - size[i]].append(i)
         failed = bytearray(len(text) + 1)
         parts: list[int] = []
-        at, options = 0, fits[0]
+        at, left = 0, -1
         while at < len(text):
+            options = fits[at]
             while options:
                 piece = options.pop()
-                stop = at + len(self.texts[piece])
-                if not failed[stop] and (not parts or self.hold(parts[-1], piece)):
+                if failed[at + size[piece]]:
+                    continue
+                fit = left < 0 or pairs.get(left << 32 | piece)
+                if fit is None:
+                    fit, pairs = hold(left, piece), self.pairs
+                if fit:
                     parts.append(piece)
-                    at = stop
+                    at, left = at + size[piece], piece
                     break
             else:
                 failed[at] = 1
-                at -= len(self.texts[parts.pop()])
-            options = fits[at] if at < len(text) else []
+                at -= size[parts.pop()]
+                left = parts[-1] if parts else -1
         return parts
 
     def word(self, word: str) -> bytes:
         """Ids of one word; characters that the model lacks become byte ids."""
+        if all(map(self.ids.__contains__, word)):
+            return np.array(self.segment(word), "<u4").tobytes()
         ids: list[int] = []
         for known, run in groupby(word, self.ids.__contains__):
             text = "".join(run)
@@ -138,20 +147,20 @@ class PieceCodec:
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian 32-bit integers, without begin and end."""
         words = self.words.findall(self.library.normalize(text))
+        known = self.known
         try:
-            return b"".join(map(self.known.__getitem__, words))
+            return b"".join(map(known.__getitem__, words))
         except KeyError:
-            return b"".join(map(self.remembered, words))
-
-    def remembered(self, word: str) -> bytes:
-        """Ids of one word, kept for the next time."""
-        ids = self.known.get(word)
-        if ids is None:
-            ids = self.word(word)
-            if len(word) <= LONG_WORD:
-                if len(self.known) >= CACHE_WORDS:
-                    self.known = {}
-                self.known[word] = ids
+            pass
+        if len(known) >= CACHE_WORDS:
+            known = self.known = {}
+        new = {w for w in words if w not in known}
+        for w in new:
+            known[w] = self.word(w)
+        ids = b"".join(map(known.__getitem__, words))
+        for w in new:
+            if len(w) > LONG_WORD:
+                del known[w]
         return ids
 
     def decode(self, ids: bytes) -> str:
