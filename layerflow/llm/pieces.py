@@ -26,7 +26,7 @@ from layerflow.llm.common import documents, whole_text
 SPACE = "▁"
 # Limits of the caches in a worker, of about 120 MB together; each starts afresh when it is full.
 # Words longer than LONG_WORD are rare and encoded anew each time.
-CACHE_WORDS, CACHE_PAIRS, LONG_WORD = 500_000, 300_000, 40
+CACHE_WORDS, CACHE_PAIRS, LONG_WORD = 600_000, 300_000, 40
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -97,21 +97,24 @@ class PieceCodec:
     def segment(self, text: str) -> list[int]:
         """The pieces of a text whose characters the model all knows."""
         longest = [i for _, i in self.matcher.iter_long(text)]
-        hold = self.hold
-        for left, right in zip(longest, longest[1:], strict=False):
-            if not hold(left, right):
-                return self.retraced(text)
+        left, known = -1, self.pairs.get
+        for k, piece in enumerate(longest):
+            if left >= 0 and not known(left << 32 | piece) and not self.hold(left, piece):
+                return self.retraced(text, longest[:k])
+            left = piece
         return longest
 
-    def retraced(self, text: str) -> list[int]:
-        """The same by stepping back to shorter pieces wherever the longest ones don't hold."""
+    def retraced(self, text: str, parts: list[int]) -> list[int]:
+        """The same by stepping back to shorter pieces where the longest ones, of which ``parts`` hold, don't."""
         size, pairs, hold = self.size, self.pairs, self.hold
         fits: list[list[int]] = [[] for _ in text]
         for last, i in self.matcher.iter(text):
             fits[last + 1 - size[i]].append(i)
         failed = bytearray(len(text) + 1)
-        parts: list[int] = []
-        at, left = 0, -1
+        at = 0
+        for left in parts:
+            fits[at].pop()
+            at += size[left]
         while at < len(text):
             options = fits[at]
             while options:
