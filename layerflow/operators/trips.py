@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerflow import schemas
@@ -209,3 +209,55 @@ def payment_rate_summary(bronze: DataFrame, payment_types: DataFrame, rate_codes
         F.sum("total_amount").alias("total_amount"),
         F.sum("tip_amount").alias("total_tips"),
     )
+
+
+def zone_hourly_balance(silver: DataFrame) -> DataFrame:
+    """Cabs leaving and arriving per zone and hour, and the day's surplus of arrivals up to that hour.
+
+    A trip leaves its pickup zone in the hour of its pickup and, if it has a
+    dropoff time, arrives in its dropoff zone in that hour. Trips are counted
+    per task before anything is shuffled; the running sum then has at most 24
+    rows for a zone and day.
+    """
+    ends = F.array(
+        F.struct(F.col("pickup_zone_id").alias("zone_id"), F.col("pickup_time").alias("time"), F.lit(1).alias("leaves")),
+        F.struct(F.col("dropoff_zone_id").alias("zone_id"), F.col("dropoff_time").alias("time"), F.lit(0).alias("leaves")),
+    )
+    events = silver.select(F.inline(ends)).filter("time is not null")
+    hourly = events.groupBy("zone_id", F.date_trunc("hour", "time").alias("hour_start")).agg(
+        F.sum("leaves").alias("departures"), F.sum(1 - F.col("leaves")).alias("arrivals")
+    )
+    day = Window.partitionBy("zone_id", F.to_date("hour_start")).orderBy("hour_start")
+    return hourly.withColumn("day_balance", F.sum(F.col("arrivals") - F.col("departures")).over(day))
+
+
+def reconcile_route_totals(silver: DataFrame, warehouse: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Compare a warehouse summary with the route totals of silver, one row per route on either side.
+
+    Both sides are grouped together by route, where NULL equals NULL, so no row
+    is lost to a join. ``status`` is the first that holds: ``missing`` (no
+    warehouse row), ``left_over`` (no silver row), ``repeated`` (several
+    warehouse rows), ``equal`` (all totals within ``tolerance``), ``different``.
+    """
+    sides = route_totals(silver).withColumn("_found", F.lit(0)).unionByName(warehouse.withColumn("_found", F.lit(1)))
+
+    def total(column: str, found: int) -> Column:
+        return F.sum(F.when(F.col("_found") == found, F.col(column)))
+
+    routes = sides.groupBy(*schemas.ROUTE_KEYS).agg(
+        F.sum("_found").alias("warehouse_rows"), F.count_if(F.col("_found") == 0).alias("_silver_rows"),
+        *[total(c, found).alias(f"_{c}_{found}") for c in schemas.ROUTE_TOTALS for found in (0, 1)],
+    )
+    agree = reduce(lambda a, b: a & b, [
+        F.coalesce(
+            F.abs(F.col(f"_{c}_0") - F.col(f"_{c}_1")) < tolerance, F.col(f"_{c}_0").isNull() & F.col(f"_{c}_1").isNull()
+        ) for c in schemas.ROUTE_TOTALS
+    ])
+    status = (
+        F.when(F.col("warehouse_rows") == 0, "missing").when(F.col("_silver_rows") == 0, "left_over")
+        .when(F.col("warehouse_rows") > 1, "repeated").when(agree, "equal").otherwise("different")
+    )
+    return routes.select(
+        *schemas.ROUTE_KEYS, "warehouse_rows", F.col("_total_amount_0").alias("silver_amount"),
+        F.col("_total_amount_1").alias("warehouse_amount"), status.alias("status"),
+    )
