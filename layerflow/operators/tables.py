@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from layerflow.session import log, shared_root
+from layerflow.session import is_own, log, own_folder, own_folders, path_exists, remove_folder, same_folder, shared_root
 
 DATABASE = "layerflow"
 
@@ -50,7 +50,38 @@ def qualified(spark: SparkSession, table: str) -> str:
 
 def version_folder(spark: SparkSession, table: str) -> str:
     """A new folder for one version of ``table``'s files."""
-    return f"{shared_root(spark)}/layerflow/tables/{table.replace('.', '/')}/v-{uuid.uuid4().hex[:12]}"
+    return own_folder(f"{_versions(spark, table)}/v-{uuid.uuid4().hex[:12]}")
+
+
+def _versions(spark: SparkSession, table: str) -> str:
+    return f"{shared_root(spark)}/layerflow/tables/{qualified(spark, table).replace('.', '/')}"
+
+
+def versions(spark: SparkSession, table: str) -> dict[str, bool]:
+    """Folders this run wrote for versions of ``table``, oldest first, and whether their write was finished.
+
+    Folders that are removed, or were never written to, are left out.
+    """
+    folders = [f for f in own_folders(_versions(spark, table)) if path_exists(spark, f)]
+    return {f: path_exists(spark, f"{f}/_SUCCESS") for f in folders}
+
+
+def remove_old_versions(spark: SparkSession, table: str, keep: int = 2) -> list[str]:
+    """Remove the files of all but the newest ``keep`` versions of ``table``, and what failed writes left.
+
+    The version that the table shows always stays. Only versions written in
+    this run are known, and no other job may be writing the table meanwhile.
+    Returns the removed folders; a second call finds none.
+    """
+    written = versions(spark, table)
+    finished = [f for f, done in written.items() if done]
+    current = table_location(spark, table)
+    kept = {*finished[max(0, len(finished) - keep):], *[f for f in written if same_folder(f, current)]}
+    removed = [f for f in written if f not in kept]
+    for folder in removed:
+        remove_folder(spark, folder)
+    log.info("removed %d old versions of %s", len(removed), table)
+    return removed
 
 
 def _describe(spark: SparkSession, table: str) -> dict[str, str]:
@@ -99,10 +130,13 @@ def provision_table(
 def _create_empty(
     spark: SparkSession, name: str, schema: StructType, location: str | None, properties: dict[str, str] | None, reset: bool
 ) -> str:
-    """Create a typed table; a reset one starts in a new folder below its location, apart from its old files."""
+    """Create a typed table. A reset one loses its files if this run made its location, else it starts in a new folder below."""
     if reset:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        location = location and f"{location.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+        if location and is_own(location):
+            remove_folder(spark, location)
+        elif location:
+            location = own_folder(f"{location.rstrip('/')}/v-{uuid.uuid4().hex[:12]}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     where = f" LOCATION '{location}'" if location else ""
     props = ", ".join(f"'{k}' = '{_quote(v)}'" for k, v in (properties or {}).items())
@@ -123,7 +157,8 @@ def provision_tables(
 
     Tables without a location are managed by the catalog, so a ``reset``
     drops them together with their data. Tables given a location start empty
-    after a ``reset`` too, in a new folder below it; old files are left in place.
+    after a ``reset`` too: at the same location, with their old files removed, if
+    this run made that folder; else in a new folder below it, and old files stay.
     """
     if not spark.catalog.databaseExists(database):
         app = spark.sparkContext.applicationId

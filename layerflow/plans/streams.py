@@ -8,11 +8,12 @@ deployment runs the same streams with processing-time triggers.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from layerflow import schemas
 from layerflow.operators import tables, trips
 from layerflow.session import read_table, run_folder, use_utc
-from layerflow.streaming import gold, monitor, publish
+from layerflow.streaming import gold, layers, monitor, publish
 from layerflow.streaming.runs import DRAIN, finish
 from layerflow.streaming.tables import stream_table
 
@@ -116,3 +117,32 @@ def gold_snapshot_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     finish(query)
     return monitor.snapshot_report(spark.read.schema(gold.GOLD_STORED).parquet(seen))
+
+
+def table_reset_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the pipeline's four named tables, reset them with files and checkpoints, and fill them again."""
+    use_utc(spark)
+
+    def stream(table: str, schema: StructType) -> DataFrame:
+        return stream_table(spark, data_dir, schema, pattern=f"{table}.parquet")
+
+    bronze = trips.bronze_from_feeds(stream("yellow_trips", schemas.YELLOW), stream("green_trips", schemas.GREEN))
+    silver = trips.refine_trips(bronze, read_table(spark, data_dir, "taxi_zones"))
+    loads = {
+        "bronze": (schemas.BRONZE, bronze), "silver": (schemas.SILVER, silver),
+        "gold": (schemas.GOLD, trips.route_totals(silver)), "zones": (schemas.ZONES, stream("taxi_zones", schemas.ZONES)),
+    }
+    created = {name: layers.create_layer(spark, name, schema) for name, (schema, _) in loads.items()}
+
+    def fill() -> dict[str, int]:
+        return {n: layers.load_layer(spark, created[n], rows, totals=n == "gold") for n, (_, rows) in loads.items()}
+
+    loaded = fill()
+    for layer in created.values():
+        layers.reset_layer(spark, layer)
+    empty = {name: tables.read(spark, name).count() for name in loads}
+    reloaded = fill()
+    counts = [(name, loaded[name], empty[name], reloaded[name]) for name in loads]
+    return spark.createDataFrame(
+        counts, "table_name string, rows_loaded bigint, rows_after_reset bigint, rows_reloaded bigint"
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from layerflow import schemas
 from layerflow.operators import constraints, merges, tables, trips
-from layerflow.session import read_table, use_utc
+from layerflow.session import path_exists, read_table, use_utc
 
 
 def _register(spark: SparkSession, data_dir: str, stored: str, table: str) -> str:
@@ -141,3 +141,25 @@ def silver_delete_and_regold(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = _register(spark, data_dir, "warehouse_route_totals", "warehouse_summary")
     tables.rewrite_table(spark, summary, gold)
     return tables.read(spark, "gold")
+
+
+# Trips that silver loses one after another, each leaving a new version.
+OUTDATED_TRIPS = ["pickup_borough = 'Unknown'", "dropoff_time IS NULL", "trip_minutes < 0"]
+
+
+def table_history_cleanup(spark: SparkSession, data_dir: str, keep: int = 2) -> DataFrame:
+    """Write several versions of silver and gold, remove all but the newest ones, and report which can still be read."""
+    silver = tables.provision_table(spark, "silver_versions", schemas.SILVER, reset=True)
+    gold = tables.provision_table(spark, "gold_versions", schemas.GOLD, reset=True)
+    rows = read_table(spark, data_dir, "refined_trips")
+    held = []
+    for version, predicate in enumerate([None, *OUTDATED_TRIPS]):
+        if predicate is not None:
+            rows = spark.table(silver).filter(~F.coalesce(F.expr(predicate), F.lit(False)))
+        folders = {"silver": tables.rewrite_table(spark, silver, rows)}
+        folders["gold"] = tables.rewrite_table(spark, gold, trips.route_totals(spark.table(silver)))
+        held += [(name, version, spark.read.parquet(folder).count(), folder) for name, folder in folders.items()]
+    for table in (silver, gold):
+        tables.remove_old_versions(spark, table, keep)
+    report = [(name, version, n_rows, path_exists(spark, folder)) for name, version, n_rows, folder in held]
+    return spark.createDataFrame(report, "table_name string, version int, row_count bigint, kept boolean")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
+import re
 import tempfile
 import uuid
 
@@ -40,9 +41,47 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+# Folders that this process named for itself, in that order. Nothing else is ever removed.
+_own: dict[str, None] = {}
+
+
+def own_folder(path: str) -> str:
+    """Note a folder that this run is about to make, so that it may remove it later."""
+    _own[_plain(path)] = None
+    return path
+
+
+def own_folders(below: str) -> list[str]:
+    """This run's folders below a path, oldest first."""
+    return [p for p in _own if p.startswith(f"{_plain(below)}/")]
+
+
+def is_own(path: str) -> bool:
+    """Whether this run made the folder or one above it."""
+    return any(f"{_plain(path)}/".startswith(f"{p}/") for p in _own)
+
+
+def _plain(path: str) -> str:
+    """A path in one spelling: local files without ``file:``, no slash at the end."""
+    return re.sub("^file:/+", "/", path).rstrip("/")
+
+
+def same_folder(a: str, b: str) -> bool:
+    """Whether two paths name one folder."""
+    return _plain(a) == _plain(b)
+
+
+def remove_folder(spark: SparkSession, path: str) -> bool:
+    """Remove a folder that this run made; false if it isn't there any more."""
+    if not is_own(path):
+        raise ValueError(f"{path} was not made in this run")
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder, unique to one run of ``job``, below the shared root."""
-    return f"{shared_root(spark)}/layerflow/{job}-{uuid.uuid4().hex[:12]}"
+    return own_folder(f"{shared_root(spark)}/layerflow/{job}-{uuid.uuid4().hex[:12]}")
 
 
 def local_path(path: str) -> str:
