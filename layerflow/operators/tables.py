@@ -106,6 +106,12 @@ def read(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(qualified(spark, table))
 
 
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """A table's rows as they are now, even if this session has read it before another one changed it."""
+    spark.catalog.refreshTable(qualified(spark, table))
+    return read(spark, table)
+
+
 def register_table(spark: SparkSession, table: str, location: str, fmt: str = "parquet") -> str:
     """Expose files at ``location`` as ``table``, replacing an earlier registration."""
     name = qualified(spark, table)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from layerflow import schemas
 from layerflow.operators import constraints, merges, tables, trips
-from layerflow.session import path_exists, read_table, use_utc
+from layerflow.session import path_exists, read_table, run_folder, use_utc
+from layerflow.streaming.flow import TripFlow
+from layerflow.streaming.gold import newest_snapshot
 
 
 def _register(spark: SparkSession, data_dir: str, stored: str, table: str) -> str:
@@ -133,14 +135,25 @@ def hash_distributed_write(spark: SparkSession, data_dir: str, num_buckets: int
     return tables.with_bucket(tables.read(spark, "warehouse_detail_bucketed"))
 
 
-def silver_delete_and_regold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete silver trips in borough 'Unknown' and rebuild gold and the warehouse summary."""
-    silver = _register(spark, data_dir, "refined_trips", "silver")
-    tables.delete_where(spark, silver, "pickup_borough = 'Unknown'")
-    gold = tables.create_table_as(spark, trips.route_totals(spark.table(silver)), "gold")
+def silver_delete_and_regold(
+    spark: SparkSession, data_dir: str, predicate: str = "pickup_borough = 'Unknown'"
+) -> DataFrame:
+    """Delete silver trips while streams publish them; rebuild gold, warehouse detail and summary without them.
+
+    The streams that read silver end, and start again on the table without the
+    deleted trips.
+    """
+    use_utc(spark)
     summary = _register(spark, data_dir, "warehouse_route_totals", "warehouse_summary")
-    tables.rewrite_table(spark, summary, gold)
-    return tables.read(spark, "gold")
+    root = run_folder(spark, "delete-and-regold")
+    flow = TripFlow(
+        spark, root, f"{root}/landing", f"{root}/messages", lambda s: read_table(s, data_dir, "taxi_zones"), summary_table=summary
+    )
+    flow.seed_silver(read_table(spark, data_dir, "refined_trips"))
+    flow.publish_silver()
+    without = flow.delete_from_silver(predicate)
+    without.publish_silver()
+    return newest_snapshot(spark, without.gold)
 
 
 # Trips that silver loses one after another, each leaving a new version.

@@ -329,3 +329,17 @@ def test_an_unfinished_silver_load_stays_out_of_sight(spark, small_dir):
         .option("checkpointLocation", checkpoint).trigger(**DRAIN).start()
     )
     assert spark.read.parquet(out).count() == rows.count()
+
+
+def test_trips_of_several_topics_are_not_compared_within_a_batch(spark):
+    """Two made-up trips with equal color and times come from two topics in one micro-batch; both go in, once."""
+    path = run_folder(spark, "topics-silver")
+    silver.seed_silver(spark.createDataFrame([], schemas.SILVER), path)
+    zones = spark.createDataFrame([(1, "B", "Z", None)], schemas.ZONES)
+    sent = spark.createDataFrame([("trips-a", 1.0), ("trips-b", 2.0)], "topic string, total_amount double").withColumns({
+        "color": F.lit("green"), "pep_pickup_datetime": F.lit("2019-05-01 10:00:00"), "PULocationID": F.lit(1),
+        "pep_dropoff_datetime": F.lit("2019-05-01 10:10:00"), "DOLocationID": F.lit(1),
+    })
+    batch = trips.to_bronze(ingest.with_arrival(sent, broker=True), keep=(ingest.LINEAGE,))
+    added = [silver.merge_batch(batch, n, "green", lambda _: zones, path) for n in (0, 0, 1)]
+    assert added == [2, -1, 0]
