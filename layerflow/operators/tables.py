@@ -216,9 +216,14 @@ def rewrite_table(spark: SparkSession, table: str, df: DataFrame, num_files: int
         out = out.repartition(num_files)
     folder = version_folder(spark, table)
     out.write.parquet(folder)
+    show_files(spark, table, folder)
+    return folder
+
+
+def show_files(spark: SparkSession, table: str, folder: str) -> None:
+    """Point a table to another folder, in one step."""
     spark.sql(f"ALTER TABLE {qualified(spark, table)} SET LOCATION '{folder}'")
     spark.catalog.refreshTable(qualified(spark, table))
-    return folder
 
 
 def append_to_table(spark: SparkSession, table: str, df: DataFrame) -> None:

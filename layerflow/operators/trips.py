@@ -19,6 +19,7 @@ from layerflow.functions.times import (
     parse_time_text,
     trip_minutes,
 )
+from layerflow.operators.medians import exact_medians, join_null_safe
 
 # Feed colors and the prefix of their time columns.
 FEED_PREFIXES = {"yellow": "tpep_", "green": "lpep_"}
@@ -261,3 +262,26 @@ def reconcile_route_totals(silver: DataFrame, warehouse: DataFrame, tolerance: f
         *schemas.ROUTE_KEYS, "warehouse_rows", F.col("_total_amount_0").alias("silver_amount"),
         F.col("_total_amount_1").alias("warehouse_amount"), status.alias("status"),
     )
+
+
+PRICE_ROUTE = ["color", "pickup_borough", "dropoff_borough"]
+
+
+def unusual_fares(silver: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Trips whose price per mile is over ``factor`` times the median of their route, or below that part of it.
+
+    A route is a color with the boroughs at both ends. Trips without a distance
+    above 0 or without an amount are left out, as are routes whose median is 0 or
+    less.
+    """
+    finite = [F.abs(F.col(c)) < float("inf") for c in ("trip_distance", "total_amount")]
+    priced = silver.filter((F.col("trip_distance") > 0) & finite[0] & finite[1]).withColumn(
+        "price_per_mile", F.col("total_amount") / F.col("trip_distance")
+    )
+    usual = exact_medians(priced, PRICE_ROUTE, "price_per_mile").filter("median > 0")
+    joined = join_null_safe(priced, usual, PRICE_ROUTE)
+    price, median = F.col("price_per_mile"), F.col("median")
+    return joined.filter((price > median * factor) | (price < median / factor)).select(
+        "color", "pickup_time", "dropoff_time", "pickup_zone_id", "pickup_borough", "dropoff_zone_id",
+        "dropoff_borough", "trip_distance", "total_amount", "price_per_mile", median.alias("usual_price"),
+    )

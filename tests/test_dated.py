@@ -20,6 +20,8 @@ JOBS = [
     (silver.silver_repeat_cleanup, "repeated_silver_trips"),
     (silver.zone_hourly_balance, "zone_hourly_balance"),
     (silver.warehouse_reconciliation, "warehouse_against_silver"),
+    (silver.unusual_fares, "unusual_fares"),
+    (silver.unknown_zone_replay, "held_trips_after_replay"),
 ]
 DAYS = [dt.date(2019, 1, 1) + dt.timedelta(d) for d in range(6)]
 ROW = "color string, pickup_date date, pickup_time timestamp, dropoff_time timestamp, note string"
