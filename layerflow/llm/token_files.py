@@ -10,6 +10,8 @@ place in the block gives its bytes.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,6 +28,13 @@ from layerflow.llm.common import documents, whole_text, written
 BLOCK_IDS = 1 << 20
 # Cached encodings per worker; the cache starts afresh when it is full.
 CACHE_WORDS = 1_500_000
+# Words of Latin letters, digits and marks only, which the tokenizer lower-cases and cuts into runs of
+# letters, single digits and runs of marks. Many words share such runs, which go straight to its merges.
+# An apostrophe or the start of a special token is cut in other ways.
+PLAIN = re.compile("[!-&(-;=-~À-ÖØ-öø-ÿ]+").fullmatch
+RUNS = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+").findall
+# The model writes bytes that don't print as the letters from code point 256 on.
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
 BLOCKS = "part int, block int, first long, bits int, doc_ids array<long>, lengths array<long>, packed binary"
 
@@ -68,6 +77,7 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -76,11 +86,17 @@ class WordEncoder:
         if len(self.known) > CACHE_WORDS:
             self.known = {"": b""}
         known = self.known
-        new = list({w for words in split for w in words if w not in known})
-        for i in range(0, len(new), 10_000):
-            some = new[i : i + 10_000]
-            for word, e in zip(some, self.tokenizer.encode_batch(some, add_special_tokens=False), strict=True):
-                known[word] = np.array(e.ids, "<u4").tobytes()
+        new = {w for words in split for w in words if w not in known}
+        odd = [w for w in new if not PLAIN(w)]
+        for word, e in zip(odd, self.tokenizer.encode_batch(odd, add_special_tokens=False), strict=True):
+            known[word] = struct.pack(f"<{len(e.ids)}I", *e.ids)
+        for word in new.difference(odd):
+            runs = RUNS(word.lower())
+            for run in runs:
+                if run not in known:
+                    ids = [t.id for t in self.model.tokenize(run.encode().decode("latin-1").translate(BYTE_LETTERS))]
+                    known[run] = struct.pack(f"<{len(ids)}I", *ids)
+            known[word] = b"".join(map(known.__getitem__, runs))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
