@@ -13,6 +13,7 @@ import os
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,11 +29,10 @@ from layerflow.llm.common import documents, whole_text, written
 BLOCK_IDS = 1 << 20
 # Cached encodings per worker; the cache starts afresh when it is full.
 CACHE_WORDS = 1_500_000
-# Words of Latin letters, digits and marks only, which the tokenizer lower-cases and cuts into runs of
-# letters, single digits and runs of marks. Many words share such runs, which go straight to its merges.
-# An apostrophe or the start of a special token is cut in other ways.
-PLAIN = re.compile("[!-&(-;=-~À-ÖØ-öø-ÿ]+").fullmatch
-RUNS = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+").findall
+# Texts of Latin letters, digits, marks and white space only are lower-cased and cut into runs as the
+# tokenizer does it: short English endings, runs of letters, single digits and runs of marks.
+PLAIN = re.compile("[\t\n\r -~À-ÖØ-öø-ÿ]*").fullmatch
+RUNS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\t\n\r a-z0-9ß-öø-ÿ]+").findall
 # The model writes bytes that don't print as the letters from code point 256 on.
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
@@ -66,10 +66,10 @@ def unpack(packed: bytes, bits: int, start: int, stop: int) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes texts piece by piece between ASCII spaces and line ends.
+    """Encodes texts run by run, as the tokenizer never joins runs; those seen before cost one lookup.
 
-    The tokenizer must drop white space and never join across it; then each
-    piece encodes on its own, and pieces seen before cost one lookup.
+    The tokenizer must cut and lower-case texts as ``RUNS`` says. Texts with other
+    characters or with the start of a special token go to the library, word by word.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -78,26 +78,33 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > CACHE_WORDS:
-            self.known = {"": b""}
-        known = self.known
-        new = {w for words in split for w in words if w not in known}
-        odd = [w for w in new if not PLAIN(w)]
-        for word, e in zip(odd, self.tokenizer.encode_batch(odd, add_special_tokens=False), strict=True):
+            self.known = {}
+        return [self.runs(t) if PLAIN(t) and "<|" not in t else self.words(t) for t in texts]
+
+    def runs(self, text: str) -> bytes:
+        """Ids of a text that ``PLAIN`` allows."""
+        runs, known = RUNS(text.lower()), self.known
+        try:
+            return b"".join(map(known.__getitem__, runs))
+        except KeyError:
+            pass
+        for run in set(runs).difference(known):
+            shown = run if run.isascii() else run.encode().decode("latin-1").translate(BYTE_LETTERS)
+            known[run] = array("I", [t.id for t in self.model.tokenize(shown)]).tobytes()
+        return b"".join(map(known.__getitem__, runs))
+
+    def words(self, text: str) -> bytes:
+        """Ids of any text, from the library."""
+        words, known = text.replace("\n", " ").split(" "), self.known
+        new = list({w for w in words if w not in known})
+        for word, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
             known[word] = struct.pack(f"<{len(e.ids)}I", *e.ids)
-        for word in new.difference(odd):
-            runs = RUNS(word.lower())
-            for run in runs:
-                if run not in known:
-                    ids = [t.id for t in self.model.tokenize(run.encode().decode("latin-1").translate(BYTE_LETTERS))]
-                    known[run] = struct.pack(f"<{len(ids)}I", *ids)
-            known[word] = b"".join(map(known.__getitem__, runs))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        return b"".join(map(known.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
