@@ -270,3 +270,18 @@ def test_long_dialogues_come_whole_for_every_speaker(spark):
     assert re.findall(r"t\d{4}", said) == [t for _, _, _, t in sorted(loose, key=lambda r: r[2:])]
     last = views[1, "bob", 2]
     assert [last["text"][m["start"] : m["stop"]] for m in last["mask"]] == [f"t{i:04}<|im_end|>" for i in range(512, 600)]
+
+
+def test_runs_are_cut_as_the_tokenizer_cuts_them():
+    """Made-up texts at the edges of what is cut into runs without the library."""
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(TOKENIZERS, "word_bpe_49k.json")) as f:
+        description = f.read()
+    library, own = Tokenizer.from_str(description), token_files.WordEncoder(description)
+    parts = ["don't", "WE'LL", "rock'n'roll", "'", "''s", "x'd5", "ÀÉß×÷ÿÖØø", "µª²", "12a34", "<|endoftext|>", "<|", "|>", "a\tb\r\nc",
+             "--", "$5.00!", "é", "İ", "Σας", "中文", "😀", "\x0b\x1c\x85\xa0", "~", "_a_", "ﬁ"]
+    rng = random.Random(3)
+    texts = parts + ["".join(rng.choice(parts + [" ", "'"]) for _ in range(rng.randint(2, 9))) for _ in range(2_000)]
+    for text, ids in zip(texts, own.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
