@@ -399,22 +399,32 @@ def write_balanced(
 ) -> str:
     """Write ``df`` as a new table of fewer, evenly sized files.
 
-    The rows are written once to measure how many bytes they take, and then
-    dealt evenly over as many files as that needs, whatever their keys or
-    widths. Should mixing the rows make them compress so much worse that a file
-    passes twice ``target_bytes``, they are dealt over more files.
+    Spark first sizes the files by the bytes it shuffles. If they come out too
+    large or too many for ``target_bytes``, their rows are dealt evenly over as
+    many files as the written bytes need, whatever their keys or widths, and the
+    first files are removed. Should mixing the rows make them compress so much
+    worse that a file passes twice ``target_bytes``, they are dealt over more.
     """
-    measured = version_folder(spark, table)
-    df.hint("rebalance").write.parquet(measured)
-    rows = spark.read.schema(df.schema).parquet(measured)
-    num_files = math.ceil((data_files(spark, measured).agg(F.sum("length")).first()[0] or 0) / target_bytes) or 1
-    while True:
+    first = folder = version_folder(spark, table)
+    df.hint("rebalance").write.parquet(first)
+    rows = spark.read.schema(df.schema).parquet(first)
+
+    def files(folder: str) -> tuple[int, int, int]:
+        return tuple(data_files(spark, folder).agg(F.count("*"), F.sum("length"), F.max("length")).first())
+
+    n_files, total, largest = files(first)
+    wanted = math.ceil((total or 0) / target_bytes) or 1
+    while n_files > wanted or (largest or 0) > 2 * target_bytes:
+        if folder != first:
+            remove_folder(spark, folder)
         folder = version_folder(spark, table)
-        rows.repartition(num_files).write.parquet(folder)
-        largest = data_files(spark, folder).agg(F.max("length")).first()[0] or 0
-        if largest <= 2 * target_bytes or num_files >= rows.count():
+        rows.repartition(wanted).write.parquet(folder)
+        n_files, _, largest = files(folder)
+        if n_files >= rows.count():
             break
-        num_files = math.ceil(num_files * largest / target_bytes)
+        wanted = max(wanted, math.ceil(wanted * (largest or 0) / target_bytes)) if (largest or 0) > 2 * target_bytes else n_files
+    if folder != first:
+        remove_folder(spark, first)
     register_table(spark, table, folder)
     return folder
 

@@ -34,7 +34,8 @@ def silver_insert_only_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_route_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the route totals of silver into the warehouse summary."""
     summary = _register(spark, data_dir, "warehouse_route_totals", "warehouse_summary")
-    fresh = trips.route_totals(read_table(spark, data_dir, "refined_trips"))
+    # The upsert reads its source several times; the totals are small and are computed once.
+    fresh = trips.route_totals(read_table(spark, data_dir, "refined_trips")).checkpoint()
     result = merges.upsert(spark.table(summary), fresh, schemas.ROUTE_KEYS, schemas.ROUTE_TOTALS)
     tables.rewrite_table(spark, summary, result)
     return spark.table(summary)

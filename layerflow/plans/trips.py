@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerflow import schemas
 from layerflow.functions.times import filter_time_range, parse_time_text, trip_minutes
 from layerflow.operators import trips
 from layerflow.operators.rows import count_by, count_tables, preview_rows, sort_by_text
@@ -128,10 +127,11 @@ def pickup_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     return sort_by_text(green, "lpep_pickup_datetime")
 
 
-def preview_rows_of_silver(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    """At most ``n`` rows of the silver table, the first under a full-row ordering."""
-    silver = read_table(spark, data_dir, "refined_trips")
-    return preview_rows(silver, n, order_by=schemas.column_names(schemas.SILVER))
+def preview_rows_of_silver(
+    spark: SparkSession, data_dir: str, n: int = 100, order_by: list[str] | None = None
+) -> DataFrame:
+    """At most ``n`` rows of the silver table: any, read from as few files as it takes, or the first in an order."""
+    return preview_rows(read_table(spark, data_dir, "refined_trips"), n, order_by)
 
 
 # Tables counted after a load.

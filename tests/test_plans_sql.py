@@ -2,10 +2,11 @@
 
 import pytest
 
+from layerflow import schemas
 from layerflow.plans import sales, streams, tables, trips
 from layerflow.plans.sql import statement
 
-from .support import assert_same_rows, duckdb_rows
+from .support import as_multiset, assert_same_rows, duckdb_rows
 
 JOBS = [
     (trips.trip_route_totals_batch, "route_totals_from_raw"),
@@ -20,7 +21,6 @@ JOBS = [
     (trips.color_counts, "bronze_color_counts"),
     (trips.feed_quality_report, "feed_quality"),
     (trips.pickup_sort, "green_by_pickup_text"),
-    (trips.preview_rows_of_silver, "silver_preview"),
     (trips.row_count_after_load, "loaded_table_counts"),
     (trips.payment_rate_summary, "payment_rate_summary"),
     (sales.daily_quantity, "daily_quantity"),
@@ -50,6 +50,15 @@ def test_job_matches_sql(spark, request, folder, job, sql):
     assert_same_rows(job(spark, data).collect(), duckdb_rows(data, statement(sql)))
 
 
+def test_previews_show_rows_of_the_table(spark, odd_dir):
+    table = as_multiset(spark.read.parquet(f"{odd_dir}/refined_trips.parquet").collect())
+    shown = as_multiset(trips.preview_rows_of_silver(spark, odd_dir).collect())
+    assert sum(shown.values()) == 100 and not shown - table
+    assert as_multiset(trips.preview_rows_of_silver(spark, odd_dir, n=10**6).collect()) == table
+    first = trips.preview_rows_of_silver(spark, odd_dir, order_by=schemas.column_names(schemas.SILVER))
+    assert_same_rows(first.collect(), duckdb_rows(odd_dir, statement("silver_preview")))
+
+
 def test_ordered_outputs_are_ordered(spark, small_dir):
     q = [r.q for r in sales.daily_quantity(spark, small_dir).collect()]
     assert q == sorted(q, key=lambda v: (v is None, -(v or 0)))
