@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,12 @@ class PieceCodec:
         # Pieces with a space mark only in front let words be encoded one by one.
         apart = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids) and not any("\n" in p for p in self.ids)
         self.words = re.compile(rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if apart else r"(?s).+")
+        # Few characters share a piece with a mark. Texts without those can be cut where marks begin or end, too.
+        marks = re.escape(punctuation)
+        self.runs = re.compile(rf"{SPACE}*(?:[{marks}]+|[^{marks}{SPACE}\n]+)|{SPACE}+|\n" if apart else r"(?s).+")
+        joined = re.compile(f"[{marks}][^{marks}]|[^{marks}{SPACE}][{marks}]")
+        joining = {c for p in self.ids if joined.search(p) for c in p} - {SPACE, *punctuation}
+        self.joining = re.compile(f"[{re.escape(''.join(sorted(joining)))}]" if joining else r"(?!)")
         self.known: dict[str, bytes] = {}
         self.pairs: dict[int, bool] = {}
         # Pieces that their own characters merge to, the only ones an encoding can hold.
@@ -149,7 +156,8 @@ class PieceCodec:
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian 32-bit integers, without begin and end."""
-        words = self.words.findall(self.library.normalize(text))
+        text = self.library.normalize(text)
+        words = (self.words if self.joining.search(text) else self.runs).findall(text)
         known = self.known
         try:
             return b"".join(map(known.__getitem__, words))
