@@ -15,11 +15,11 @@ from layerflow.operators import tables, trips
 from layerflow.session import read_table, run_folder, use_utc
 from layerflow.streaming import gold, layers, monitor, publish
 from layerflow.streaming.runs import DRAIN, finish
-from layerflow.streaming.tables import stream_table
+from layerflow.streaming.tables import stream_stored_table, stream_table
 
 
 def _silver_stream(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
-    return stream_table(spark, data_dir, schemas.SILVER, max_files=max_files, pattern="refined_trips.parquet")
+    return stream_stored_table(spark, data_dir, "refined_trips", schemas.SILVER, max_files)
 
 
 def stream_table_rate_limited(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
@@ -124,7 +124,7 @@ def table_reset_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
 
     def stream(table: str, schema: StructType) -> DataFrame:
-        return stream_table(spark, data_dir, schema, pattern=f"{table}.parquet")
+        return stream_stored_table(spark, data_dir, table, schema)
 
     bronze = trips.bronze_from_feeds(stream("yellow_trips", schemas.YELLOW), stream("green_trips", schemas.GREEN))
     silver = trips.refine_trips(bronze, read_table(spark, data_dir, "taxi_zones"))

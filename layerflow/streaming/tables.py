@@ -27,3 +27,13 @@ def stream_table(
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(location)
+
+
+def stream_stored_table(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType, max_files: int | None = None
+) -> DataFrame:
+    """Rows of the stored table ``<data_dir>/<name>.parquet`` as a stream, be it one file or a folder of files.
+
+    Spark streams a single file only if the path is a pattern.
+    """
+    return stream_table(spark, f"{data_dir.rstrip('/')}/{name}[.]parquet", schema, max_files=max_files)

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from layerflow import schemas
 from layerflow.operators import tables, trips
 from layerflow.operators.loads import load_new_files
+from layerflow.plans import streams
 from layerflow.session import run_folder
 from layerflow.streaming import gold, ingest, monitor, publish, silver
 from layerflow.streaming.runs import DRAIN, finish
@@ -40,6 +41,16 @@ def test_table_stream_delivers_each_file_once_across_restarts(spark, small_dir):
     assert spark.read.parquet(out).count() == rows.count() + 5
 
 
+def test_a_stored_table_streams_as_one_file_or_as_a_folder(spark, small_dir):
+    rows = spark.read.parquet(f"{small_dir}/refined_trips.parquet")
+    split = run_folder(spark, "split-tables")
+    rows.repartition(3).write.parquet(f"{split}/refined_trips.parquet")
+    rows.limit(1).write.parquet(f"{split}/other_trips.parquet")
+    for folder in (small_dir, split):
+        assert streams.warehouse_detail_publish(spark, folder).exceptAll(rows).isEmpty()
+        assert streams.warehouse_detail_publish(spark, folder).count() == rows.count()
+
+
 def test_snapshot_monitor_counts_deliveries_and_current_rows(spark):
     gold_path = run_folder(spark, "gold-snapshots")
     gold.write_snapshot(_gold_rows(spark, 3, "a"), 0, gold_path)
