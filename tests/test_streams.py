@@ -51,6 +51,15 @@ def test_a_stored_table_streams_as_one_file_or_as_a_folder(spark, small_dir):
         assert streams.warehouse_detail_publish(spark, folder).count() == rows.count()
 
 
+def test_summary_is_refreshed_from_a_table_of_several_files(spark, small_dir):
+    rows = spark.read.parquet(f"{small_dir}/refined_trips.parquet")
+    split = run_folder(spark, "split-tables")
+    rows.repartition(3).write.parquet(f"{split}/refined_trips.parquet")
+    spark.read.parquet(f"{small_dir}/warehouse_route_totals.parquet").write.parquet(f"{split}/warehouse_route_totals.parquet")
+    routes = schemas.column_names(schemas.GOLD)[:5]
+    assert streams.warehouse_summary_refresh(spark, split).count() == rows.select(*routes).distinct().count()
+
+
 def test_snapshot_monitor_counts_deliveries_and_current_rows(spark):
     gold_path = run_folder(spark, "gold-snapshots")
     gold.write_snapshot(_gold_rows(spark, 3, "a"), 0, gold_path)
