@@ -1,6 +1,8 @@
 import os
 import time
+from datetime import datetime
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,23 +43,30 @@ def test_table_stream_delivers_each_file_once_across_restarts(spark, small_dir):
     assert spark.read.parquet(out).count() == rows.count() + 5
 
 
-def test_a_stored_table_streams_as_one_file_or_as_a_folder(spark, small_dir):
-    rows = spark.read.parquet(f"{small_dir}/refined_trips.parquet")
-    split = run_folder(spark, "split-tables")
+def _silver_rows(spark, n):
+    """Trips made up for the test, each on a route of its own."""
+    when = datetime(2019, 3, 1, 12)
+    trip = [("green", when.date(), when, when, i, "B", f"Z{i}", 1, "B", "Z", 1, 1.0, 1.0, 0.0, 5.0) for i in range(n)]
+    return spark.createDataFrame(trip, schemas.SILVER)
+
+
+def test_a_stored_table_streams_as_one_file_or_as_a_folder(spark, tmp_path):
+    rows = _silver_rows(spark, 9)
+    split, single = tmp_path / "split", tmp_path / "single"
+    single.mkdir()
     rows.repartition(3).write.parquet(f"{split}/refined_trips.parquet")
     rows.limit(1).write.parquet(f"{split}/other_trips.parquet")
-    for folder in (small_dir, split):
-        assert streams.warehouse_detail_publish(spark, folder).exceptAll(rows).isEmpty()
-        assert streams.warehouse_detail_publish(spark, folder).count() == rows.count()
+    pq.write_table(rows.toArrow(), single / "refined_trips.parquet")
+    want = sorted(tuple(r) for r in rows.collect())
+    for folder in (single, split):
+        assert sorted(tuple(r) for r in streams.warehouse_detail_publish(spark, str(folder)).collect()) == want
 
 
-def test_summary_is_refreshed_from_a_table_of_several_files(spark, small_dir):
-    rows = spark.read.parquet(f"{small_dir}/refined_trips.parquet")
-    split = run_folder(spark, "split-tables")
-    rows.repartition(3).write.parquet(f"{split}/refined_trips.parquet")
-    spark.read.parquet(f"{small_dir}/warehouse_route_totals.parquet").write.parquet(f"{split}/warehouse_route_totals.parquet")
-    routes = schemas.column_names(schemas.GOLD)[:5]
-    assert streams.warehouse_summary_refresh(spark, split).count() == rows.select(*routes).distinct().count()
+def test_summary_is_refreshed_from_a_table_of_several_files(spark, tmp_path):
+    _silver_rows(spark, 9).repartition(3).write.parquet(f"{tmp_path}/refined_trips.parquet")
+    _gold_rows(spark, 2, "old").write.parquet(f"{tmp_path}/warehouse_route_totals.parquet")
+    summary = streams.warehouse_summary_refresh(spark, str(tmp_path)).collect()
+    assert sorted(r.pickup_zone_name for r in summary) == [f"Z{i}" for i in range(9)]
 
 
 def test_snapshot_monitor_counts_deliveries_and_current_rows(spark):
