@@ -29,10 +29,10 @@ def files_table(spark: SparkSession, table: str) -> str:
     return tables.table_properties(spark, table)[FILES]
 
 
-def _write_partitions(spark: SparkSession, table: str, rows: DataFrame, by: str) -> str:
+def _write_partitions(spark: SparkSession, table: str, rows: DataFrame, by: str, gathered: bool = False) -> str:
     """Write rows to new folders, one for each date, and list them in a new table that nobody reads yet."""
     folder, name = tables.version_folder(spark, table), f"{tables.qualified(spark, table)}_{uuid.uuid4().hex[:12]}"
-    rows.hint("rebalance", by).write.partitionBy(by).parquet(folder)
+    (rows if gathered else rows.hint("rebalance", by)).write.partitionBy(by).parquet(folder)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (`{by}`) LOCATION '{folder}'")
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
@@ -60,18 +60,20 @@ def append_to_dates(spark: SparkSession, table: str, rows: DataFrame, by: str =
 
 
 def replace_dates(
-    spark: SparkSession, table: str, rows: DataFrame, first: date, last: date, by: str = "pickup_date"
+    spark: SparkSession, table: str, rows: DataFrame, first: date, last: date, by: str = "pickup_date", gathered: bool = False
 ) -> None:
     """Put ``rows`` in place of all rows dated from ``first`` to ``last``, both included, in one step.
 
     Rows dated outside the range are refused. Folders of other dates are taken
-    over as they are; only their names are read.
+    over as they are; only their names are read. ``gathered`` rows lie together by
+    date already, as those read from a dated table do, and are written without a shuffle.
     """
     in_range = F.col(by).between(F.lit(first), F.lit(last))
     columns, old = spark.table(tables.qualified(spark, table)).columns, spark.table(files_table(spark, table))
     # A row outside the range fails the write, before anything is published.
     checked = F.when(in_range, F.col(by)).otherwise(F.raise_error(F.lit(f"{by} lies outside the replaced range")).cast("date"))
-    files = _write_partitions(spark, table, rows.select(*[checked.alias(c) if c == by else F.col(c) for c in columns]), by)
+    dated = rows.select(*[checked.alias(c) if c == by else F.col(c) for c in columns])
+    files = _write_partitions(spark, table, dated, by, gathered)
     folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
     kept = old.filter(~in_range).select(F.col(by).cast("string"), folder.alias("folder")).distinct().collect()
     for i in range(0, len(kept), PARTITIONS_AT_ONCE):
