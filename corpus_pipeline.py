@@ -46,7 +46,10 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode texts to piece ids, little-endian 32-bit integers with begin and end; null texts count as empty."""
-    coded = pieces.with_pieces(docs.select("doc_id", "source", "text"), pieces.model_bytes(), decoded=None)
+    # Executors still hold memory from the stages before, so workers remember fewer words here.
+    coded = pieces.with_pieces(
+        docs.select("doc_id", "source", "text"), pieces.model_bytes(), decoded=None, cached_words=200_000
+    )
     return coded.select("doc_id", "source", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 

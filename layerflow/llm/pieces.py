@@ -35,10 +35,11 @@ codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 class PieceCodec:
     """Encodes and decodes with a SentencePiece model of the merge type with byte fallback."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, cached_words: int = CACHE_WORDS):
         import ahocorasick
         import sentencepiece
 
+        self.cached_words = cached_words
         sp = self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.begin, self.end = sp.bos_id(), sp.eos_id()
         self.ids: dict[str, int] = {}
@@ -163,7 +164,7 @@ class PieceCodec:
             return b"".join(map(known.__getitem__, words))
         except KeyError:
             pass
-        if len(known) >= CACHE_WORDS:
+        if len(known) >= self.cached_words:
             known = self.known = {}
         new = {w for w in words if w not in known}
         for w in new:
@@ -183,18 +184,21 @@ class PieceCodec:
 
 
 @lru_cache(maxsize=1)
-def shared_codec(model: bytes) -> PieceCodec:
+def shared_codec(model: bytes, cached_words: int = CACHE_WORDS) -> PieceCodec:
     """One codec for all tasks of a worker process, so that later tasks know the words of earlier ones."""
-    return PieceCodec(model)
+    return PieceCodec(model, cached_words)
 
 
-def with_pieces(docs: DataFrame, model: bytes, ids: str = "ids", decoded: str | None = "decoded") -> DataFrame:
+def with_pieces(
+    docs: DataFrame, model: bytes, ids: str = "ids", decoded: str | None = "decoded", cached_words: int = CACHE_WORDS
+) -> DataFrame:
     """Replace each text by its piece ids, begin and end included, and the text they decode to.
 
     Ids are little-endian 32-bit integers in one binary column. Null text counts
     as empty and gives begin and end alone. The other columns stay, but for older
     ones under the two new names; whole texts are encoded, however long. Without
-    a name for it, the decoded text is left out.
+    a name for it, the decoded text is left out. Each worker remembers up to about
+    ``cached_words`` words; fewer take less memory and more time.
     """
     kept = [c for c in docs.columns if c not in ("text", ids, decoded)]
     fields = [StructField(ids, BinaryType())] + ([StructField(decoded, StringType())] if decoded is not None else [])
@@ -202,7 +206,7 @@ def with_pieces(docs: DataFrame, model: bytes, ids: str = "ids", decoded: str |
     schema = StructType(docs.schema.fields[:-1] + fields)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = shared_codec(model)
+        codec = shared_codec(model, cached_words)
         begin, end = (np.array([i], "<u4").tobytes() for i in (codec.begin, codec.end))
         for batch in batches:
             for i in range(0, batch.num_rows, 256):

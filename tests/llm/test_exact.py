@@ -83,6 +83,14 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, folder):
         start += len(ids)
 
 
+def test_small_word_cache_gives_the_same_pieces():
+    small, large = (pieces.PieceCodec(pieces.model_bytes(), cached_words=n) for n in (3, 1_000))
+    for text in ("one two", "three four", "five six", "one seven", "two eight"):
+        assert small.encode(text) == large.encode(text)
+        assert len(small.known) <= 4
+    assert len(large.known) == 8
+
+
 def test_piece_codec_equals_the_library(spark, folder):
     codec = pieces.PieceCodec(pieces.model_bytes())
     rng = random.Random(4)
