@@ -7,6 +7,9 @@ Pairs of enough similarity agree in most coordinates, so:
 * values that one node has alone are skipped, and so are nodes left with too few;
 * of the rest, rarest first, only a prefix is posted: two nodes that agree often
   enough must meet there;
+* nodes are left out if too few of their runs lie in any other posted node, as in
+  copies that were each edited a lot; two nodes that can't reach the threshold
+  even if they share all such runs are no pair;
 * in a short posting list all pairs are counted; in a longer one each node is
   counted against the list's most typical nodes.
 
@@ -35,8 +38,9 @@ from layerflow.llm.hashing import mix, ranges, running
 RUN = 5
 COORDINATES = 32
 # A posting list's nodes are counted against its most typical ones: as many as give LIST_PAIRS
-# pairs, but from LEAST_HEADS to MOST_HEADS. Lists of up to 200 nodes are so counted in all pairs.
-LIST_PAIRS, LEAST_HEADS, MOST_HEADS = 40_000, 48, 200
+# pairs, but from LEAST_HEADS to MOST_HEADS. Lists of up to 100 nodes are so counted in all pairs.
+# In longer ones a few heads connect a large group, and what they leave apart is compared later.
+LIST_PAIRS, LEAST_HEADS, MOST_HEADS = 10_000, 12, 100
 # Nodes of a long list that one task compares with the nodes outside the list's largest component.
 BLOCK = 2_000
 
@@ -103,9 +107,22 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([some.column("node"), pa.array(sets, pa.list_(pa.int64()))], ["node", "runs"])
 
 
-def _agreement(a: Column, b: Column) -> Column:
-    """In how many coordinates two signatures agree."""
-    return sum(((a[i] == b[i]).cast("int") for i in range(1, COORDINATES)), (a[0] == b[0]).cast("int"))
+def _agreeing() -> Column:
+    """One bit for each coordinate in which the signatures of ``a`` and ``b`` agree."""
+    a, b = F.col("a.signature"), F.col("b.signature")
+    return sum((F.when(a[i] == b[i], 1 << i).otherwise(0).cast("long") for i in range(COORDINATES)), F.lit(0).cast("long"))
+
+
+def _with_lists(posts: DataFrame) -> DataFrame:
+    """Add ``lists``, one bit for each coordinate under which a node is posted."""
+    bit = F.expr("shiftleft(1L, coordinate)")
+    return posts.withColumn("lists", F.bit_or(bit).over(Window.partitionBy("node")))
+
+
+def _meet_first() -> Column:
+    """Whether ``a`` and ``b`` share no list of an earlier coordinate, so that each pair comes once."""
+    shared = _agreeing().bitwiseAND(F.col("a.lists")).bitwiseAND(F.col("b.lists"))
+    return shared.bitwiseAND(F.expr("shiftleft(1L, a.coordinate) - 1")) == 0
 
 
 def least_matches(percent: int) -> int:
@@ -124,14 +141,40 @@ def postings(nodes: DataFrame, matches: int) -> DataFrame:
         .filter(F.size("shared") >= matches)
     )
     return (
-        nodes.select("node", "signature").join(shared, "node")
-        .select("node", "signature", "typical", F.explode(F.slice("shared", F.lit(1), F.size("shared") - (matches - 1))).alias("p"))
-        .select("node", "signature", "typical", "p.*")
+        shared.select("node", "typical", F.explode(F.slice("shared", F.lit(1), F.size("shared") - (matches - 1))).alias("p"))
+        .select("node", "typical", "p.*")
     )
 
 
-def candidates(posts: DataFrame, matches: int) -> DataFrame:
-    """Pairs of nodes that a posting list brings together and that agree in at least ``matches`` coordinates.
+def linkable(sets: DataFrame, percent: int) -> DataFrame:
+    """Nodes that share enough runs with others to link at all: ``n_runs``, all of a node's runs, and ``n_met``, those that others have too."""
+    runs = sets.select("node", F.explode("runs").alias("run"))
+    own = (
+        runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node")).filter("n = 1")
+        .groupBy("node").agg(F.count(F.lit(1)).alias("own"))
+    )
+    n_runs = F.size("runs").cast("long")
+    return (
+        sets.select("node", n_runs.alias("n_runs")).join(own, "node", "left")
+        .select("node", "n_runs", (F.col("n_runs") - F.coalesce("own", F.lit(0))).alias("n_met"))
+        .filter(100 * F.col("n_met") >= percent * F.col("n_runs"))
+    )
+
+
+def among(posts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The posts of the given nodes, with the nodes' columns; lists are counted anew, and those of one node left out."""
+    place = ["coordinate", "value"]
+    counts = posts.join(nodes.select("node"), "node").groupBy(*place).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return posts.drop("n").join(nodes, "node").join(counts, place)
+
+
+def _may_link(percent: int) -> Column:
+    """Whether ``a`` and ``b`` reach the threshold if they share all runs that others have too."""
+    return (100 + percent) * F.least("a.n_met", "b.n_met") >= percent * (F.col("a.n_runs") + F.col("b.n_runs"))
+
+
+def candidates(posts: DataFrame, matches: int, percent: int) -> DataFrame:
+    """Pairs of nodes that a posting list brings together, that agree in at least ``matches`` coordinates and may link.
 
     ``b`` is the node with more common values, ``typical`` their count. Lists of more
     than ``MOST_HEADS`` nodes give only pairs with their most typical nodes;
@@ -142,20 +185,20 @@ def candidates(posts: DataFrame, matches: int) -> DataFrame:
         posts.withColumn("place", F.row_number().over(listed)).filter(F.col("place") <= MOST_HEADS)
         .filter(F.col("place") <= F.greatest(F.lit(LEAST_HEADS), F.floor(F.lit(LIST_PAIRS) / F.col("n"))))
     )
-    agreement = _agreement(F.col("a.signature"), F.col("b.signature"))
+    agreement = F.bit_count(_agreeing())
     met = (
         (F.col("a.coordinate") == F.col("b.coordinate")) & (F.col("a.value") == F.col("b.value"))
         & (F.struct("a.typical", "a.node") < F.struct("b.typical", "b.node"))
-        & (agreement >= matches)
+        & _may_link(percent) & (agreement >= matches) & _meet_first()
     )
-    near = posts.alias("a").join(heads.alias("b"), met)
+    near = _with_lists(posts).alias("a").join(_with_lists(heads).alias("b"), met)
     return near.select(
         F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("b.typical").alias("typical"), agreement.alias("agreement")
-    ).distinct()
+    )
 
 
-def across(posts: DataFrame, roots: DataFrame, matches: int) -> DataFrame:
-    """All pairs ``a``, ``b`` of long posting lists that agree often enough and lie in different components.
+def across(posts: DataFrame, roots: DataFrame, matches: int, percent: int) -> DataFrame:
+    """All pairs ``a``, ``b`` of long posting lists that agree often enough, may link and lie in different components.
 
     Of two such nodes at least one is outside the list's largest component, so only
     those nodes meet the whole list, which is dealt into blocks.
@@ -163,21 +206,21 @@ def across(posts: DataFrame, roots: DataFrame, matches: int) -> DataFrame:
     place = ["coordinate", "value"]
     long = (
         posts.filter(F.col("n") > MOST_HEADS).join(roots, "node", "left")
-        .select("node", "signature", *place, F.coalesce("root", "node").alias("root"))
+        .select("node", "signature", "n_runs", "n_met", *place, F.coalesce("root", "node").alias("root"))
     )
     largest = (
         long.groupBy(*place, "root").count().groupBy(*place)
         .agg(F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("size")).filter("main.count < size")
         .select(*place, F.col("main.root").alias("main"), F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
     )
-    mixed = long.join(largest, place)
+    mixed = _with_lists(long.join(largest, place))
     dealt = mixed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     others = mixed.filter("root != main").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     met = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in (*place, "block")]
     apart = (F.col("b.root") == F.col("b.main")) | (F.col("a.node") < F.col("b.node"))
-    agreed = _agreement(F.col("a.signature"), F.col("b.signature")) >= matches
-    pairs = others.alias("a").join(dealt.alias("b"), [*met, F.col("a.root") != F.col("b.root"), apart, agreed])
-    return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    agreed = F.bit_count(_agreeing()) >= matches
+    pairs = others.alias("a").join(dealt.alias("b"), [*met, F.col("a.root") != F.col("b.root"), apart, _may_link(percent), agreed, _meet_first()])
+    return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
 
 
 def _best(pairs: DataFrame) -> DataFrame:
@@ -219,14 +262,15 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         .agg(F.min("text_key").alias("text_key"), F.first("signature").alias("signature")), "near-nodes",
     )
     matches = least_matches(percent)
-    posts = written(postings(nodes, matches), "near-posts")
-    pairs = written(candidates(posts, matches), "near-pairs")
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(posts.filter(F.col("n") > MOST_HEADS).select("node"))
-    needed = paired.distinct().join(nodes.select("node", "text_key"), "node")
+    listed = written(postings(nodes, matches), "near-lists")
+    needed = listed.select("node").distinct().join(nodes.select("node", "text_key"), "node")
     sets = written(
         docs.select("text", "text_key").join(needed, "text_key").dropDuplicates(["text_key"])
         .mapInArrow(_sets, "node long, runs array<long>"), "near-sets",
     )
+    able = written(linkable(sets, percent), "near-linkable")
+    posts = written(among(listed, able.join(nodes.select("node", "signature"), "node")), "near-posts")
+    pairs = written(candidates(posts, matches, percent), "near-pairs")
 
     def confirmed(some: DataFrame) -> DataFrame:
         x, y = F.size("x"), F.size("y")
@@ -239,7 +283,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     likely = 100 * F.col("agreement") >= percent * COORDINATES
     roots = components(confirmed(_best(pairs.withColumn("likely", likely))))
     roots = components(roots.union(confirmed(_unconnected(pairs, roots))))
-    roots = components(roots.union(confirmed(across(posts, roots, matches))))
+    roots = components(roots.union(confirmed(across(posts, roots, matches, percent))))
     located = rows.drop("signature").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = located.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return located.join(smallest, "root", "left").select(

@@ -190,6 +190,33 @@ def test_large_group_of_near_copies_stays_whole(spark, monkeypatch, heads):
     assert [rows[i * 2]["component_id"] for i in range(len(texts))] == [g * 2 for g in group]
 
 
+def rows_written(monkeypatch, module):
+    """Rows of each table that an operator writes on its way, by name."""
+    rows, write = {}, module.written
+
+    def counted(df, job):
+        table = write(df, job)
+        rows[job] = table.count()
+        return table
+
+    monkeypatch.setattr(module, "written", counted)
+    return rows
+
+
+def test_copies_edited_too_much_are_not_paired(spark, monkeypatch):
+    rows = rows_written(monkeypatch, near_duplicates)
+    rng = random.Random(4)
+    texts = []
+    for _ in range(120):
+        words = [f"w{i}" for i in range(150)]
+        for k in range(5):
+            words[30 * k + 5 + rng.randrange(20)] = f"x{rng.randrange(10**9)}"
+        texts.append(" ".join(words))
+    found = near_duplicates.group_near_duplicates(docs_table(spark, texts), 85)
+    assert found.filter("kept").count() == len(texts)
+    assert rows["near-lists"] > 0 and rows["near-pairs"] == 0
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = docs_table(spark, TEXTS)
     kept = near_duplicates.keep_one(docs.union(docs), 85)
