@@ -217,6 +217,15 @@ def test_copies_edited_too_much_are_not_paired(spark, monkeypatch):
     assert rows["near-lists"] > 0 and rows["near-pairs"] == 0
 
 
+def test_stretches_that_occur_once_are_dropped_first(spark, monkeypatch):
+    rows = rows_written(monkeypatch, repeats)
+    rng = random.Random(6)
+    bodies = [rng.randbytes(3000) for _ in range(6)]
+    docs = spark.createDataFrame([(i, bytearray(b)) for i, b in enumerate(bodies)], "text_key long, body binary")
+    assert repeats.remove_repeats(docs).count() == 0
+    assert rows["stretches"] > 0 and rows["stretch-counts"] == 0
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = docs_table(spark, TEXTS)
     kept = near_duplicates.keep_one(docs.union(docs), 85)
